@@ -53,3 +53,11 @@ def ensure_local_parent(path: str) -> None:
     """Make the parent folder of a local path (no-op for URIs such as s3a://)."""
     if "://" not in path or path.startswith("file:"):
         os.makedirs(os.path.dirname(path.replace("file:", "")), exist_ok=True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system that holds it (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
