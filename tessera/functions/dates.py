@@ -27,7 +27,7 @@ def parse_ntz(c: str | Column, formats: tuple[str, ...] = DEFAULT_FORMATS) -> Co
 def parse_month(c: str | Column) -> Column:
     """'YYYY-MM-DD' or 'YYYY-MM' text to the first day of that month; null when invalid."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.trunc(F.try_to_date(col, F.lit("yyyy-MM-dd")), "month")
+    return F.trunc(F.try_to_date(col, "yyyy-MM-dd"), "month")
 
 
 def year_month(ts: Column) -> Column:
