@@ -14,3 +14,11 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python UDFs defined in this package are shipped to executors by value, so jobs
+# run on workers where the package is not installed (no --py-files needed).
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -70,8 +70,8 @@ def rank_by_hash(
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_bn").over(w_off), F.lit(0))).drop("_bn")
     w_local = Window.partitionBy(*by, "_bucket").orderBy(F.col(key))
     local = b.withColumn("_local", F.row_number().over(w_local))
-    # The offset table has (groups x buckets) rows: bounded by 2**bits per group.
-    joined = local.join(F.broadcast(offsets), on=[*by, "_bucket"], how="inner")
+    # The offset table has (groups x buckets) rows; AQE broadcasts it after checking its size.
+    joined = local.join(offsets, on=[*by, "_bucket"], how="inner")
     return joined.withColumn(out, (F.col("_local") + F.col("_off")).cast("long")).drop("_bucket", "_local", "_off")
 
 
@@ -136,12 +136,15 @@ def split_by_rank(
     (half to even) rows are test. Which rows is a function of seed, row content
     and occurrence number only, so any partitioning gives the same split."""
     content_cols = content_cols or df.columns
-    expanded = expand_occurrences(df, content_cols)
-    keyed = expanded.withColumn(KEY, content_key(content_cols, seed))
+    if sorted(content_cols) == sorted(df.columns):
+        keyed = expand_occurrences(df, content_cols).withColumn(KEY, content_key(content_cols, seed))
+    else:
+        # The key columns identify a row (e.g. a unique id), so no occurrence number is needed.
+        keyed = df.withColumn(KEY, content_key(content_cols, seed, occurrence=None))
     ranked = rank_by_hash(keyed, by)
     sizes = keyed.groupBy(*by).agg(F.count(F.lit(1)).alias("_m"))
-    # One row per class: bounded by the number of classes.
-    joined = ranked.join(F.broadcast(sizes), on=by)
+    # One row per class; AQE broadcasts it after checking its size.
+    joined = ranked.join(sizes, on=by)
     n_test = F.bround(F.col("_m") * F.lit(float(fraction)), 0)
     return joined.withColumn(
         part_col, F.when(F.col("_rn") <= n_test, F.lit(test_label)).otherwise(F.lit(train_label))
