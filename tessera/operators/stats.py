@@ -113,3 +113,21 @@ def moments(x: Column) -> list[Column]:
         F.var_samp(x).alias("var_samp"), F.stddev_pop(x).alias("std_pop"), F.stddev_samp(x).alias("std_samp"),
         F.skewness(x).alias("skewness"), F.kurtosis(x).alias("kurtosis"),
     ]
+
+
+def one_sample_z(df: DataFrame, value: str, by: list[str], mu0: float, sigma: float) -> DataFrame:
+    """One-sample z test per group with a known sigma: n, mean, z, lower-tail and
+    two-sided p-values. The data reduce to (n, mean) per group first."""
+    summary = df.where(F.col(value).isNotNull()).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col(value).cast("double")).alias("mean")
+    )
+    return z_from_summary(summary, mu0, sigma)
+
+
+def z_from_summary(summary: DataFrame, mu0: float, sigma: float) -> DataFrame:
+    """z = (mean - mu0) / (sigma / sqrt(n)) and its normal tail probabilities."""
+    from tessera.functions.distributions import normal_cdf
+
+    z = (F.col("mean") - F.lit(float(mu0))) / (F.lit(float(sigma)) / F.sqrt(F.col("n").cast("double")))
+    out = summary.withColumn("z", z).withColumn("p_lower", normal_cdf(F.col("z")))
+    return out.withColumn("p_two", F.lit(2.0) * F.least(F.col("p_lower"), F.lit(1.0) - F.col("p_lower")))
