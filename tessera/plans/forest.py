@@ -83,13 +83,25 @@ def forest_outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.select(F.inline(F.array(*rows)))
 
 
+def fence_values(df: DataFrame, cols: list[str], k: float) -> dict[str, tuple[float, float]]:
+    """(lower, upper) k-IQR fences per column from one quartile aggregate, as
+    plain numbers (two per column) for use as literals downstream."""
+    row = _quartiles(df, cols).first()
+    out = {}
+    for c in cols:
+        q1, q3 = (float(v) for v in row[c])
+        out[c] = (q1 - k * (q3 - q1), q3 + k * (q3 - q1))
+    return out
+
+
 def trim_outliers(df: DataFrame, cols: list[str], k: float = 3.0) -> DataFrame:
-    """Rows strictly inside the k-IQR fences of every column (fences from all rows)."""
-    fences = fence_exprs(df, cols, k)
+    """Rows strictly inside the k-IQR fences of every column (fences from all rows).
+    The fences are computed once, so later joins and splits reuse literals."""
+    fences = fence_values(df, cols, k)
     cond = F.lit(True)
     for c in cols:
-        _, _, lo, hi = fences[c]
-        cond = cond & (F.col(c) > lo) & (F.col(c) < hi)
+        lo, hi = fences[c]
+        cond = cond & (F.col(c) > F.lit(lo)) & (F.col(c) < F.lit(hi))
     return df.where(cond)
 
 
