@@ -136,3 +136,78 @@ r AS (SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY month DESC) A
 SELECT series_id, max(month) AS last_month, list(value ORDER BY month) AS window
 FROM r WHERE back <= 12 AND n_train >= 12 GROUP BY series_id
 """
+
+
+# ---- recursive forecast ----------------------------------------------------------------------
+
+HORIZON_BEYOND = 12
+
+
+def scaled_split(split: DataFrame, lags: int = LAGS) -> DataFrame:
+    """Split rows of series with more than ``lags`` training months, with each
+    series' training min and max and its values min-max scaled by them."""
+    train_stats = split.where(F.col("part") == "train").groupBy("series_id").agg(
+        F.min("value").alias("lo"), F.max("value").alias("hi"), F.count(F.lit(1)).alias("n_train"))
+    eligible = train_stats.where(F.col("n_train") > lags)
+    rng = F.col("hi") - F.col("lo")
+    return split.join(eligible, "series_id").withColumn(
+        "scaled", F.when(rng > 0, (F.col("value") - F.col("lo")) / rng).otherwise(F.lit(0.0)))
+
+
+def fit_pooled_regressor(scaled: DataFrame, lags: int = LAGS):
+    """Least-squares map from the previous ``lags`` scaled values to the next,
+    pooled over all series' training months. No intercept: a constant would pull
+    long recursive horizons towards the pooled mean instead of each series' level."""
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import LinearRegression
+
+    samples = lag_windows(scaled.where(F.col("part") == "train").select("series_id", "month", "scaled"), "scaled", lags)
+    data = samples.select(array_to_vector("inputs").alias("features"), F.col("target").alias("label"))
+    return LinearRegression(regParam=0.0, solver="normal", fitIntercept=False).fit(data)
+
+
+def recursive_forecast(seeds: DataFrame, intercept: float, coef: list[float]) -> DataFrame:
+    """Roll each series forward: every prediction joins the window for the next
+    step. ``seeds`` holds one row per series (window, horizon, lo, hi,
+    last_month); the work is per row, so no shuffle is needed."""
+    import numpy as np
+    import pandas as pd
+
+    w = np.asarray(coef, dtype=float)
+
+    def run(batches):
+        for b in batches:
+            rows = []
+            for sid, window, horizon, lo, hi, last in zip(b["series_id"], b["window"], b["horizon"], b["lo"], b["hi"],
+                                                          b["last_month"]):
+                buf = list(np.asarray(window, dtype=float))
+                scale = hi - lo
+                for step in range(1, int(horizon) + 1):
+                    nxt = float(intercept + w @ np.asarray(buf[-len(w):]))
+                    buf.append(nxt)
+                    rows.append((sid, step, nxt * scale + lo if scale > 0 else lo))
+            yield pd.DataFrame(rows, columns=["series_id", "step", "predicted"]).astype(
+                {"series_id": "int64", "step": "int32", "predicted": "float64"})
+
+    out = seeds.select("series_id", "window", "horizon", "lo", "hi", "last_month").mapInPandas(
+        run, "series_id long, step int, predicted double")
+    return out.join(seeds.select("series_id", "last_month"), "series_id").select(
+        "series_id", F.add_months("last_month", F.col("step")).alias("month"), "predicted")
+
+
+def production_forecast(spark: SparkSession, data_dir: str, lags: int = LAGS) -> DataFrame:
+    """Forecast each eligible series over its test months and 12 months beyond,
+    recursively from its last 12 scaled training values with a pooled linear
+    autoregression; actual values where they exist."""
+    split = split_series(monthly_series(spark, data_dir))
+    scaled = scaled_split(split, lags).cache()
+    model = fit_pooled_regressor(scaled, lags)
+    tail = last_window(scaled.select("series_id", "month", F.col("scaled").alias("value"), "position", "part"), lags)
+    per = scaled.groupBy("series_id").agg(
+        F.first("lo").alias("lo"), F.first("hi").alias("hi"),
+        (F.count_if(F.col("part") == "test") + F.lit(HORIZON_BEYOND)).alias("horizon"))
+    seeds = tail.join(per, "series_id")
+    forecast = recursive_forecast(seeds, float(model.intercept), [float(c) for c in model.coefficients])
+    actual = scaled.where(F.col("part") == "test").select("series_id", "month", F.col("value").alias("actual"))
+    return forecast.join(actual, ["series_id", "month"], "left").select(
+        F.col("series_id").cast("long"), "month", "predicted", "actual")
