@@ -24,14 +24,27 @@ def _bike(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bike_hourly")
 
 
-def distinct_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bike rows with exact repeats removed and the timestamp parsed (``ts``)."""
-    return _bike(spark, data_dir).dropDuplicates().withColumn("ts", parse_ntz("timestamp", TS_FORMAT))
+# Rows equal in these columns are copies of each other (a promise of the table),
+# so removing repeats by this key equals removing exact repeated rows.
+HOUR_KEY = ["station_id", "timestamp"]
+
+
+def unique_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """One row per (station, hour) holding only ``cols`` (all columns when None).
+    Projecting before de-duplicating keeps the shuffle to the needed columns;
+    duplicates are also dropped map-side before the exchange."""
+    keep = HOUR_KEY + [c for c in (cols or df.columns) if c not in HOUR_KEY]
+    return df.select(*keep).dropDuplicates(HOUR_KEY)
+
+
+def distinct_hours(spark: SparkSession, data_dir: str, cols: list[str] | None = None) -> DataFrame:
+    """Bike rows with repeats removed and the timestamp parsed (``ts``)."""
+    return unique_rows(_bike(spark, data_dir), cols).withColumn("ts", parse_ntz("timestamp", TS_FORMAT))
 
 
 def bike_period_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean hourly demand per month and per year with a 95% normal interval and median."""
-    df = distinct_hours(spark, data_dir)
+    df = distinct_hours(spark, data_dir, ["cnt"])
     levels = F.array(
         F.struct(F.lit("year_month").alias("level"), F.date_format("ts", "yyyy-MM").alias("period")),
         F.struct(F.lit("year").alias("level"), F.date_format("ts", "yyyy").alias("period")),
@@ -51,7 +64,7 @@ def bike_period_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bike_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand by weekday, day of month, weekend flag and season x holiday, with shares."""
-    df = distinct_hours(spark, data_dir)
+    df = distinct_hours(spark, data_dir, ["cnt", "is_weekend", "season", "is_holiday"])
     views = F.array(
         F.struct(F.lit("weekday").alias("view"), (F.dayofweek("ts") - 1).alias("value")),
         F.struct(F.lit("day_of_month").alias("view"), F.dayofmonth("ts").alias("value")),
@@ -70,7 +83,7 @@ def bike_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bike_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and median demand by hour of day, split by holiday, weekend and season."""
-    df = distinct_hours(spark, data_dir)
+    df = distinct_hours(spark, data_dir, ["cnt", "is_holiday", "is_weekend", "season"])
     splits = F.array(
         *[F.struct(F.lit(s).alias("split"), F.col(s).cast("int").alias("split_value")) for s in ("is_holiday", "is_weekend", "season")]
     )
@@ -89,7 +102,7 @@ def bike_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10
 
     ``percentile_approx`` keeps a mergeable summary per group with rank error at
     most n/accuracy, so memory per group is bounded whatever the station size."""
-    df = _bike(spark, data_dir).dropDuplicates()
+    df = unique_rows(_bike(spark, data_dir), ["cnt"])
     q = F.percentile_approx("cnt", [0.25, 0.5, 0.75, 0.99], accuracy)
     per = df.groupBy("station_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return per.select(
@@ -127,24 +140,24 @@ def duplicate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise-complete Pearson correlation of every numeric column pair (heat-map data)."""
-    df = _bike(spark, data_dir).dropDuplicates()
+    df = unique_rows(_bike(spark, data_dir))
     return corr_matrix(df, numeric_columns(df, exclude=("station_id",)))
 
 
 def spearman_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson and Spearman correlation of the count with each weather measure."""
-    df = _bike(spark, data_dir).dropDuplicates()
+    df = unique_rows(_bike(spark, data_dir), ["cnt", "t1", "t2", "hum", "wind_speed"])
     return spearman_against(df, "cnt", ["t1", "t2", "hum", "wind_speed"])
 
 
 def paired_t_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paired t test of measured (t1) against felt (t2) temperature per station."""
-    return paired_t(_bike(spark, data_dir).dropDuplicates(), "t1", "t2", ["station_id"])
+    return paired_t(unique_rows(_bike(spark, data_dir), ["t1", "t2"]), "t1", "t2", ["station_id"])
 
 
 def shape_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median, quartiles, IQR, variances, skewness and excess kurtosis of counts per season."""
-    df = _bike(spark, data_dir).dropDuplicates()
+    df = unique_rows(_bike(spark, data_dir), ["season", "cnt"])
     per = df.groupBy("season").agg(*moments(F.col("cnt").cast("double")))
     return per.select(
         F.col("season").cast("int"), F.col("n").cast("long"), "mean", F.col("_q")[1].alias("median"),
