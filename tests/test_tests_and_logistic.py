@@ -66,3 +66,39 @@ def test_batched_l1_zeroes_under_strong_penalty(spark):
     # the intercept alone fits the base rate
     p = n1 / n
     assert math.isclose(beta[0, 0], math.log(p / (1 - p)), abs_tol=1e-6)
+
+
+def _mllib_fit(spark, df, feats, mean, std, n, C, l1, weight=None):
+    from pyspark.sql import functions as F
+
+    z = df.select(*[((F.col(c) - float(m)) / float(s)).alias(c) for c, m, s in zip(feats, mean, std)], "y",
+                  *([weight] if weight else []))
+    lr = LogisticRegression(labelCol="y", regParam=1.0 / (C * n), elasticNetParam=1.0 if l1 else 0.0,
+                            standardization=False, tol=1e-12, maxIter=1000)
+    if weight:
+        lr.setWeightCol(weight)
+    m = lr.fit(VectorAssembler(inputCols=feats, outputCol="features").transform(z))
+    return np.array([m.intercept, *m.coefficients.toArray()])
+
+
+def test_batched_balanced_weights_match_mllib(spark):
+    df = _toy(spark)
+    feats = ["x1", "x2"]
+    mean, std, n, n1 = training_stats(fold_moments(df, feats, "y", "fold"), -1)
+    w0, w1 = n / (2.0 * (n - n1)), n / (2.0 * n1)
+    spec = LogisticSpec(-1, mean, std, w0, w1, "l2", 0.3)
+    beta = fit_logistic_batch(df, feats, "y", "fold", [spec], tol=1e-10)
+    weighted = df.withColumn("w", F.when(F.col("y") == 1, w1).otherwise(w0))
+    # MLlib divides the loss by the weight sum, which equals n for balanced weights
+    want = _mllib_fit(spark, weighted, feats, mean, std, n, 0.3, False, "w")
+    assert np.allclose(beta[0], want, atol=1e-4)
+
+
+def test_batched_l1_matches_mllib(spark):
+    df = _toy(spark)
+    feats = ["x1", "x2"]
+    mean, std, n, _ = training_stats(fold_moments(df, feats, "y", "fold"), -1)
+    spec = LogisticSpec(-1, mean, std, 1.0, 1.0, "l1", 0.05)
+    beta = fit_logistic_batch(df, feats, "y", "fold", [spec], tol=1e-10)
+    want = _mllib_fit(spark, df, feats, mean, std, n, 0.05, True)
+    assert np.allclose(beta[0], want, atol=2e-3)
