@@ -64,12 +64,14 @@ def add_stats(parts: list[dict]) -> dict:
     return {k: sum(p[k] for p in parts) for k in keys}
 
 
-def elastic_net_from_stats(s: dict, alpha: float, l1_ratio: float, tol: float = 1e-10, max_iter: int = 10_000):
+def elastic_net_from_stats(s: dict, alpha: float, l1_ratio: float, tol: float = 1e-10, max_iter: int = 10_000,
+                           start: np.ndarray | None = None):
     """Minimise 1/(2n)||y - b - Xw||^2 + alpha*r*||w||_1 + alpha*(1-r)/2*||w||^2 with
     features standardised (population std) by the statistics themselves.
 
     Returns (intercept, coefficients) in original feature units. Coordinate
-    descent on the standardised covariance matrix (p x p)."""
+    descent on the standardised covariance matrix (p x p); ``start`` (standardised
+    coefficients, e.g. the solution at a nearby alpha) warm-starts it."""
     n = s["n"]
     mean_x = s["sx"] / n
     mean_y = s["sy"] / n
@@ -81,7 +83,7 @@ def elastic_net_from_stats(s: dict, alpha: float, l1_ratio: float, tol: float =
     G = cov / np.outer(scale, scale)
     c = cxy / scale
     p = len(c)
-    w = np.zeros(p)
+    w = np.zeros(p) if start is None else np.where(ok, start * scale, 0.0)
     l1, l2 = alpha * l1_ratio, alpha * (1 - l1_ratio)
     for _ in range(max_iter):
         delta = 0.0
@@ -98,6 +100,39 @@ def elastic_net_from_stats(s: dict, alpha: float, l1_ratio: float, tol: float =
     return mean_y - coef @ mean_x, coef
 
 
+def elastic_net_path(s: dict, alphas: list[float], l1_ratio: float, tol: float = 1e-10, max_iter: int = 10_000):
+    """``elastic_net_from_stats`` for many alphas at once: coordinate descent with
+    every coordinate update applied to all alphas together (vectorised over the
+    path). Returns (intercepts, coefficients) with one row per alpha."""
+    n = s["n"]
+    mean_x = s["sx"] / n
+    mean_y = s["sy"] / n
+    cov = s["sxx"] / n - np.outer(mean_x, mean_x)
+    cxy = s["sxy"] / n - mean_x * mean_y
+    sd = np.sqrt(np.clip(np.diag(cov), 0, None))
+    ok = sd > 1e-12
+    scale = np.where(ok, sd, 1.0)
+    G = cov / np.outer(scale, scale)
+    c = cxy / scale
+    a = np.asarray(alphas, dtype=float)
+    l1, l2 = a * l1_ratio, a * (1 - l1_ratio)
+    w = np.zeros((len(a), len(c)))
+    active = np.ones(len(a), dtype=bool)
+    for _ in range(max_iter):
+        delta = np.zeros(len(a))
+        for j in np.where(ok)[0]:
+            rho = c[j] - w @ G[j] + G[j, j] * w[:, j]
+            new = np.sign(rho) * np.maximum(np.abs(rho) - l1, 0.0) / (G[j, j] + l2)
+            new = np.where(active, new, w[:, j])
+            delta = np.maximum(delta, np.abs(new - w[:, j]))
+            w[:, j] = new
+        active &= delta >= tol
+        if not active.any():
+            break
+    coef = np.where(ok[None, :], w / scale[None, :], 0.0)
+    return mean_y - coef @ mean_x, coef
+
+
 def least_squares_from_stats(s: dict):
     """Ordinary least squares with intercept from sufficient statistics."""
     n = s["n"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.operators.features import ScaleStats, one_hot_columns
 from tessera.operators.metrics import regression_metrics
 from tessera.operators.models import (
-    add_stats, assemble, elastic_net_from_stats, gram_by_fold, least_squares_from_stats, sse_from_stats,
+    add_stats, assemble, elastic_net_from_stats, elastic_net_path, gram_by_fold, least_squares_from_stats, sse_from_stats,
     standardized,
 )
 from tessera.operators.ordering import OCC, content_key, expand_occurrences, hash_fraction
@@ -147,15 +147,17 @@ def penalty_search(spark: SparkSession, data_dir: str, k: int = 5, seed: int = S
     df, feats = car_design(spark, data_dir)
     train = _fold_column(df.where(F.col("part") == "train"), k, seed)
     stats = gram_by_fold(train, feats, LABEL, "fold")
-    rows = []
-    for alpha in penalty_grid():
-        for ratio in L1_RATIOS:
-            rmses = []
-            for f, val in stats.items():
-                fit_stats = add_stats([s for g, s in stats.items() if g != f])
-                b, w = elastic_net_from_stats(fit_stats, alpha, ratio)
-                rmses.append(math.sqrt(sse_from_stats(val, b, w) / val["n"]))
-            rows.append((alpha, ratio, float(np.mean(rmses)), float(np.std(rmses))))
+    fit_stats = {f: add_stats([s for g, s in stats.items() if g != f]) for f in stats}
+    errors = {}
+    alphas = penalty_grid()
+    # The whole alpha path of one (ratio, fold) is solved together, vectorised over alphas.
+    for ratio in L1_RATIOS:
+        for f, val in stats.items():
+            bs, ws = elastic_net_path(fit_stats[f], alphas, ratio)
+            for alpha, b, w in zip(alphas, bs, ws):
+                errors.setdefault((alpha, ratio), []).append(math.sqrt(sse_from_stats(val, b, w) / val["n"]))
+    rows = [(alpha, ratio, float(np.mean(errors[(alpha, ratio)])), float(np.std(errors[(alpha, ratio)])))
+            for alpha in penalty_grid() for ratio in L1_RATIOS]
     best = min(rows, key=lambda r: (r[2], -r[0]))
     out = [(a, r, m, s, (a, r) == (best[0], best[1])) for a, r, m, s in rows]
     return spark.createDataFrame(out, "alpha double, l1_ratio double, mean_rmse double, std_rmse double, best boolean")
