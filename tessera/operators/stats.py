@@ -105,6 +105,37 @@ def pooled_t(df: DataFrame, value: str, group: str, a, b, by: list[str] | None =
     return out.withColumn("p", F.when(F.col("t").isNotNull(), t_two_sided_p(F.col("t"), F.col("df").cast("double"))))
 
 
+def pooled_t_columns(df: DataFrame, values: list[str], group: str, a, b) -> DataFrame:
+    """Pooled-variance two-sample t test of each column in ``values`` between
+    group levels a (suffix 1) and b (suffix 0): one scan, one row per column."""
+    ga, gb = F.col(group) == F.lit(a), F.col(group) == F.lit(b)
+    aggs = []
+    for i, v in enumerate(values):
+        x = F.col(v).cast("double")
+        aggs += [
+            F.count_if(ga & x.isNotNull()).alias(f"n1_{i}"), F.avg(F.when(ga, x)).alias(f"m1_{i}"),
+            F.var_samp(F.when(ga, x)).alias(f"v1_{i}"),
+            F.count_if(gb & x.isNotNull()).alias(f"n0_{i}"), F.avg(F.when(gb, x)).alias(f"m0_{i}"),
+            F.var_samp(F.when(gb, x)).alias(f"v0_{i}"),
+        ]
+    wide = df.agg(*aggs)
+    rows = [
+        F.struct(F.lit(v).alias("column_name"), F.col(f"n1_{i}").alias("n1"), F.col(f"n0_{i}").alias("n0"),
+                 F.col(f"m1_{i}").alias("mean1"), F.col(f"m0_{i}").alias("mean0"), F.col(f"v1_{i}").alias("v1"),
+                 F.col(f"v0_{i}").alias("v0"))
+        for i, v in enumerate(values)
+    ]
+    long = wide.select(F.inline(F.array(*rows)))
+    dfree = F.col("n1") + F.col("n0") - 2
+    sp2 = ((F.col("n1") - 1) * F.col("v1") + (F.col("n0") - 1) * F.col("v0")) / dfree
+    se = F.sqrt(sp2 * (F.lit(1.0) / F.col("n1") + F.lit(1.0) / F.col("n0")))
+    ok = (F.col("n1") >= 2) & (F.col("n0") >= 2)
+    t = F.when(ok & (se > 0), (F.col("mean1") - F.col("mean0")) / se)
+    out = long.select("column_name", F.col("n1").cast("long"), F.col("n0").cast("long"), "mean1", "mean0",
+                      t.alias("t"), dfree.cast("long").alias("df"))
+    return out.withColumn("p", F.when(F.col("t").isNotNull(), t_two_sided_p(F.col("t"), F.col("df").cast("double"))))
+
+
 def moments(x: Column) -> list[Column]:
     """Centre, spread and shape aggregates of one column."""
     q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.features import ScaleStats, balanced_weights, one_hot_columns, weight_column
-from tessera.operators.stats import pooled_t
+from tessera.operators.stats import pooled_t_columns
 from tessera.sources import read_table
 
 NUMERIC = ["CreditScore", "Age", "Tenure", "Balance", "NumOfProducts", "HasCrCard", "IsActiveMember",
@@ -62,8 +62,9 @@ def churn_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def two_sample_t_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pooled-variance t test of balance between churned (1) and retained (0) customers."""
-    return pooled_t(_bank(spark, data_dir), "Balance", "Exited", 1, 0)
+    """Pooled-variance t tests between churned (1) and retained (0) customers of
+    balance, age, credit score and estimated salary, one row per column."""
+    return pooled_t_columns(_bank(spark, data_dir), ["Balance", "Age", "CreditScore", "EstimatedSalary"], "Exited", 1, 0)
 
 
 ONE_HOT_SQL = """

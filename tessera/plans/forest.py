@@ -112,9 +112,9 @@ def forest_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zscore_outliers(spark: SparkSession, data_dir: str, z: float = 3.0) -> DataFrame:
-    """Flag rows whose absolute z-score (population std within their cover type)
-    exceeds ``z`` in any terrain measure. Per-type statistics (one row per type)
-    are joined back to the rows."""
+    """Per row: how many terrain measures have an absolute z-score (population
+    std within its cover type) above ``z``, and the largest absolute z-score.
+    Per-type statistics (one row per type) are joined back to the rows."""
     df = _forest(spark, data_dir)
     cols = terrain_columns(df)
     stats = df.groupBy(LABEL).agg(
@@ -125,10 +125,7 @@ def zscore_outliers(spark: SparkSession, data_dir: str, z: float = 3.0) -> DataF
     zs = [F.try_divide(F.abs(F.col(c) - F.col(f"_m_{c}")), F.when(F.col(f"_s_{c}") > 0, F.col(f"_s_{c}"))) for c in cols]
     max_z = F.greatest(*[F.coalesce(x, F.lit(0.0)) for x in zs])
     n_beyond = sum((F.coalesce(x, F.lit(0.0)) > z).cast("int") for x in zs)
-    return j.select(
-        "Id", LABEL, max_z.alias("max_abs_z"), n_beyond.cast("int").alias("n_measures_beyond"),
-        (max_z > z).alias("is_outlier"),
-    )
+    return j.select("Id", LABEL, n_beyond.cast("int").alias("n_flagged"), max_z.alias("max_abs_z"))
 
 
 def distance_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,3 +208,17 @@ SELECT Id, sqrt(Horizontal_Distance_To_Hydrology ^ 2 + Vertical_Distance_To_Hydr
        (Elevation + Vertical_Distance_To_Hydrology) / 2 AS Elevation_Vertical_Avg
 FROM forest_plots
 """
+
+
+def _zscore_sql() -> str:
+    stats = ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in _TERRAIN)
+    z = {c: f"(CASE WHEN s.s_{c} > 0 THEN abs(p.{c} - s.m_{c}) / s.s_{c} END)" for c in _TERRAIN}
+    n_flagged = " + ".join(f"(CASE WHEN {z[c]} > 3 THEN 1 ELSE 0 END)" for c in _TERRAIN)
+    max_z = ", ".join(f"coalesce({z[c]}, 0)" for c in _TERRAIN)
+    return (f"WITH s AS (SELECT Cover_Type, {stats} FROM forest_plots GROUP BY Cover_Type) "
+            f"SELECT p.Id, p.Cover_Type, CAST({n_flagged} AS INTEGER) AS n_flagged, greatest({max_z}) AS max_abs_z "
+            f"FROM forest_plots p JOIN s ON p.Cover_Type = s.Cover_Type")
+
+
+# Per plot: measures beyond |z| = 3 within its cover type, and the largest |z|.
+ZSCORE_OUTLIERS_SQL = _zscore_sql()

@@ -102,3 +102,18 @@ def test_batched_l1_matches_mllib(spark):
     beta = fit_logistic_batch(df, feats, "y", "fold", [spec], tol=1e-10)
     want = _mllib_fit(spark, df, feats, mean, std, n, 0.05, True)
     assert np.allclose(beta[0], want, atol=2e-3)
+
+
+def test_t_golden():
+    from tessera.functions.distributions import t_two_sided
+
+    assert math.isclose(t_two_sided(5.1681473319343345, 63), 2.593228732352821e-06, rel_tol=1e-9)
+
+
+def test_two_sample_t_rows(spark, sf001):
+    from tessera.plans import bank
+
+    rows = {r.column_name: r for r in bank.two_sample_t_test(spark, sf001).collect()}
+    assert set(rows) == {"Balance", "Age", "CreditScore", "EstimatedSalary"}
+    for r in rows.values():
+        assert r.df == r.n1 + r.n0 - 2 and 0 <= r.p <= 1
