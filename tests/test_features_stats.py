@@ -74,7 +74,7 @@ def test_normal_band_runs(spark, odd):
 def test_zscore_flags(spark, odd):
     out = forest.zscore_outliers(spark, odd)
     assert out.count() == spark.read.parquet(f"{odd}/forest_plots.parquet").count()
-    assert out.where(F.col("is_outlier") != (F.col("n_measures_beyond") > 0)).count() == 0
+    assert out.where((F.col("n_flagged") > 0) != (F.col("max_abs_z") > 3)).count() == 0
 
 
 def test_collinear_pairs_bounds(spark, odd):
@@ -83,7 +83,7 @@ def test_collinear_pairs_bounds(spark, odd):
 
 
 def test_two_sample_t(spark, odd):
-    r = bank.two_sample_t_test(spark, odd).first()
+    r = bank.two_sample_t_test(spark, odd).where(F.col("column_name") == "Balance").first()
     con = duck(odd)
     m1, v1, n1, m0, v0, n0 = con.sql(
         "SELECT avg(Balance) FILTER (WHERE Exited = 1), var_samp(Balance) FILTER (WHERE Exited = 1), "
