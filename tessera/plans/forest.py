@@ -36,31 +36,23 @@ def _quartiles(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.agg(*[F.percentile(F.col(c).cast("double"), F.array(F.lit(0.25), F.lit(0.75))).alias(c) for c in cols])
 
 
-def fence_exprs(df: DataFrame, cols: list[str], k: float) -> dict[str, tuple[F.Column, F.Column, F.Column, F.Column]]:
-    """(q1, q3, lower, upper) per column as scalar subqueries over one quartile aggregate."""
-    q = _quartiles(df, cols)
-    out = {}
-    for c in cols:
-        q1, q3 = q.select(F.col(c)[0]).scalar(), q.select(F.col(c)[1]).scalar()
-        out[c] = (q1, q3, q1 - F.lit(k) * (q3 - q1), q3 + F.lit(k) * (q3 - q1))
-    return out
-
-
 def forest_outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values beyond the IQR fences per terrain measure for k = 1.5 (inclusive) and
-    k = 3 (strict), and rows with any outlier, in one counting scan."""
+    k = 3 (strict), and rows with any outlier. One quartile aggregate gives the
+    fences as literals; one counting scan gives every count."""
     df = _forest(spark, data_dir)
     cols = terrain_columns(df)
+    quart = _quartiles(df, cols).first()
     settings = [(1.5, True), (3.0, False)]
     aggs, meta = [], []
     for ki, (k, inclusive) in enumerate(settings):
-        fences = fence_exprs(df, cols, k)
         any_out = F.lit(False)
         for c in cols:
-            q1, q3, lo, hi = fences[c]
+            q1, q3 = (float(v) for v in quart[c])
+            lo, hi = q1 - k * (q3 - q1), q3 + k * (q3 - q1)
             x = F.col(c)
-            low = x <= lo if inclusive else x < lo
-            high = x >= hi if inclusive else x > hi
+            low = x <= F.lit(lo) if inclusive else x < F.lit(lo)
+            high = x >= F.lit(hi) if inclusive else x > F.lit(hi)
             any_out = any_out | low | high
             aggs += [F.count_if(low).alias(f"_l{ki}_{c}"), F.count_if(high).alias(f"_h{ki}_{c}")]
             meta.append((k, c, q1, q3, lo, hi, f"_l{ki}_{c}", f"_h{ki}_{c}"))
@@ -69,9 +61,9 @@ def forest_outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for k, c, q1, q3, lo, hi, lcol, hcol in meta:
         rows.append(F.struct(
-            F.lit(k).alias("k"), F.lit(c).alias("column_name"), q1.alias("q1"), q3.alias("q3"), lo.alias("lower"),
-            hi.alias("upper"), F.col(lcol).cast("long").alias("n_low"), F.col(hcol).cast("long").alias("n_high"),
-            (F.col(lcol) + F.col(hcol)).cast("long").alias("n_outliers"),
+            F.lit(k).alias("k"), F.lit(c).alias("column_name"), F.lit(q1).alias("q1"), F.lit(q3).alias("q3"),
+            F.lit(lo).alias("lower"), F.lit(hi).alias("upper"), F.col(lcol).cast("long").alias("n_low"),
+            F.col(hcol).cast("long").alias("n_high"), (F.col(lcol) + F.col(hcol)).cast("long").alias("n_outliers"),
         ))
     null_d = F.lit(None).cast("double")
     for ki, (k, _) in enumerate(settings):
@@ -222,3 +214,32 @@ def _zscore_sql() -> str:
 
 # Per plot: measures beyond |z| = 3 within its cover type, and the largest |z|.
 ZSCORE_OUTLIERS_SQL = _zscore_sql()
+
+
+def _outlier_counts_sql() -> str:
+    q = ", ".join(f"quantile_cont({c}, 0.25) AS {c}_1, quantile_cont({c}, 0.75) AS {c}_3" for c in _TERRAIN)
+    parts, any_rows = [], []
+    for k, inclusive in ((1.5, True), (3.0, False)):
+        le, ge = ("<=", ">=") if inclusive else ("<", ">")
+        conds = []
+        for c in _TERRAIN:
+            lo, hi = f"(f.{c}_1 - {k} * (f.{c}_3 - f.{c}_1))", f"(f.{c}_3 + {k} * (f.{c}_3 - f.{c}_1))"
+            low, high = f"p.{c} {le} {lo}", f"p.{c} {ge} {hi}"
+            conds += [low, high]
+            parts.append(
+                f"SELECT {k}::DOUBLE AS k, '{c}' AS column_name, any_value(f.{c}_1) AS q1, any_value(f.{c}_3) AS q3, "
+                f"any_value({lo}) AS lower, any_value({hi}) AS upper, count(*) FILTER (WHERE {low}) AS n_low, "
+                f"count(*) FILTER (WHERE {high}) AS n_high, "
+                f"count(*) FILTER (WHERE {low}) + count(*) FILTER (WHERE {high}) AS n_outliers "
+                f"FROM forest_plots p, f"
+            )
+        any_rows.append(
+            f"SELECT {k}::DOUBLE AS k, '*rows*' AS column_name, NULL::DOUBLE AS q1, NULL::DOUBLE AS q3, "
+            f"NULL::DOUBLE AS lower, NULL::DOUBLE AS upper, NULL::BIGINT AS n_low, NULL::BIGINT AS n_high, "
+            f"count(*) FILTER (WHERE {' OR '.join(conds)}) AS n_outliers FROM forest_plots p, f"
+        )
+    return f"WITH f AS (SELECT {q} FROM forest_plots)\n" + "\nUNION ALL\n".join(parts + any_rows)
+
+
+# Values beyond the 1.5 (inclusive) and 3 (strict) IQR fences per terrain measure.
+FOREST_OUTLIER_COUNTS_SQL = _outlier_counts_sql()
