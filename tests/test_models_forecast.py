@@ -59,3 +59,30 @@ def test_churn_variants(spark, sf0001):
     assert set(rows) == {"plain", "weighted"}
     for r in rows.values():
         assert 0 <= r.accuracy <= 1 and 0 <= r.recall <= 1 and 0 <= r.roc_auc <= 1
+
+
+def test_saved_model_scores_like_in_memory(spark, sf0001, tmp_path):
+    model_dir = str(tmp_path / "heart_model")
+    fitted = heart_models.save_heart_model(spark, sf0001, model_dir)
+    loaded = heart_models.score_with_saved_model(spark.newSession(), sf0001, model_dir).collect()
+    raw = spark.read.parquet(f"{sf0001}/heart_exams.parquet")
+    direct = fitted.transform(raw).select(*heart_models.SCORED_COLUMNS,
+                                          heart_models.prob_of().alias("probability")).collect()
+    assert len(loaded) == raw.count()
+
+    def key(r):
+        return tuple(r[c] for c in heart_models.SCORED_COLUMNS)
+
+    a = sorted((key(r), r.probability) for r in loaded)
+    b = sorted((key(r), r.probability) for r in direct)
+    for (ka, pa), (kb, pb) in zip(a, b):
+        assert ka == kb and abs(pa - pb) <= 1e-12
+    assert all((r.predicted == 1) == (r.probability > 0.5) for r in loaded)
+
+
+def test_heart_classifier_checks(spark, sf001):
+    rows = {r.cut: r for r in heart_models.heart_disease_classifier(spark, sf001).collect()}
+    assert set(rows) == {"0.5", "best"}
+    for r in rows.values():
+        assert all(0 <= v <= 1 for v in (r.auc, r.accuracy, r.precision, r.recall, r.f1))
+    assert rows["0.5"].threshold == 0.5
