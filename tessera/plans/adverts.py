@@ -41,6 +41,7 @@ def conversion_rate(actions: DataFrame) -> DataFrame:
 
 
 def advert_conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of orders among each advert type's cleaned actions, for types with an order."""
     return conversion_rate(read_table(spark, data_dir, "ad_actions"))
 
 
