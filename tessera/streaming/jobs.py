@@ -8,7 +8,8 @@ last committed offsets.
 
 Late rows: the ledger and bike jobs accept rows of any age (no watermark), so
 state holds one row per account, and per (station, day) plus the seen
-(station, hour) keys; both grow with the key space, not with row count.
+(station, hour) keys; both grow with the key space, not with row count. That
+state lives in the RocksDB state store unless the session names another.
 """
 
 from __future__ import annotations
@@ -54,7 +55,20 @@ def file_stream(spark: SparkSession, path: str, schema: str, files_per_trigger:
     return reader.parquet(path)
 
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _prefer_rocksdb(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, off the JVM heap) unless the
+    session already names a state store. The choice is recorded in each query's
+    checkpoint, so a restarted query keeps the store it began with."""
+    if not spark.conf.get(STATE_STORE_SETTING, None):
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+
+
 def _run(query_df: DataFrame, sink: VersionedTable, checkpoint: str, mode: str, available_now: bool = True):
+    _prefer_rocksdb(query_df.sparkSession)
     writer = query_df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     q = writer.start()
