@@ -86,3 +86,13 @@ def test_heart_classifier_checks(spark, sf001):
     for r in rows.values():
         assert all(0 <= v <= 1 for v in (r.auc, r.accuracy, r.precision, r.recall, r.f1))
     assert rows["0.5"].threshold == 0.5
+
+
+def test_forecast_beats_seasonal_repeat(spark, sf001):
+    f = production.production_forecast(spark, sf001).where(F.col("actual").isNotNull())
+    prior = production.monthly_series(spark, sf001).where(F.col("value").isNotNull()).select(
+        "series_id", F.add_months("month", 12).alias("month"), F.col("value").alias("naive"))
+    j = f.join(prior, ["series_id", "month"])
+    r = j.agg(F.sqrt(F.avg((F.col("predicted") - F.col("actual")) ** 2)).alias("model"),
+              F.sqrt(F.avg((F.col("naive") - F.col("actual")) ** 2)).alias("naive")).first()
+    assert r.model < r.naive

@@ -91,3 +91,11 @@ def test_ward_tree_on_two_groups():
     assert [m[3] for m in merges] == sorted(m[3] for m in merges)
     cut = fc._cut(merges, 5, 2)
     assert list(cut) == [0, 0, 0, 1, 1]
+
+
+def test_hierarchical_assign_labels_every_plot(spark, sf0001):
+    rows = fc.hierarchical_assign(spark, sf0001).collect()
+    assert len(rows) == 900 and len({r.Id for r in rows}) == 900
+    assert {r.cluster for r in rows} == set(range(7))
+    merges = fc.hierarchical_linkage(spark, sf0001).collect()
+    assert [m.clusters_after for m in merges] == sorted((m.clusters_after for m in merges), reverse=True)
