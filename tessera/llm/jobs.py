@@ -9,12 +9,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import packing, simhash, vectors
+from tessera.llm import licenses, lines, mixing, packing, simhash, toxicity, urls, vectors
 from tessera.sources.tables import read_table as table
 
 #: The tokenizer that packing counts in; the variable is expanded on each worker.
 TOKENIZER = "$TOKENIZER_DIR/word_bpe_49k.json"
 
+#: Label columns of the toxicity chain, in its order.
+CATEGORIES = ["low_quality", "toxic"]
+
+LICENCE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` with ``p_low_quality`` and ``p_toxic`` from a chain fitted on at most 10,000 labelled rows."""
+    marked = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    return toxicity.score(docs, toxicity.fit(docs, marked, CATEGORIES, sample_rows=10_000), CATEGORIES)
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Probabilities of low quality and toxicity of every document, and whether it counts as toxic."""
+    scored = toxicity_scores(table(spark, sf_dir, "documents").select("doc_id", "text"), table(spark, sf_dir, "labels"))
+    return scored.select("doc_id", "p_low_quality", "p_toxic", (F.col("p_toxic") > 0.5).alias("toxic"))
+
+
+def licence_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence phrases and detected licences of every document."""
+    return licenses.summary(table(spark, sf_dir, "documents"), LICENCE_PHRASES)
+
+
+def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pass and block of every copy of a document in the mixture."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "source", "text")
+    return mixing.mixed(docs, max_repeats=2.0, block_tokens=1_000_000).drop("text")
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines that an equal or nearly equal earlier line makes redundant, with the place of that line."""
+    return lines.repeated_lines(table(spark, sf_dir, "documents"), max_edits=2, min_bytes=40)
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Host, path, rule and verdict of every page."""
+    return urls.judge(table(spark, sf_dir, "pages"), URL_RULES)
+
 
 def vector_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five vectors with the largest quantised inner product for every fiftieth vector."""
