@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.shared import written
+
 #: Letters at the start by which a longer word also counts as a member of its family.
 STEMS = (4, 5)
 MARKS = ".,;:!?|\"'()[]*#$%&_-"
@@ -54,19 +55,12 @@ class ClassifierChain:
     """Linear models, one for each category, each of which sees the probabilities of those before it.
 
     While training, a row's earlier probabilities come from models that were fitted without its fold, so
-    later models learn from probabilities as good as they will meet.
+    later models learn from probabilities as good as they will meet. ``found`` has the numbers of the
+    ``vocabulary`` terms in each training text, ``labels`` a 0/1 column for each category.
     """
 
-    def __init__(self, texts: list[str | None], labels: np.ndarray, vocabulary: int = 128, folds: int = 5, least: int = 3, clear: float = 2.5):
-        found = [terms(t) for t in texts]
-        seen = Counter(t for f in found for t in f)
-        positive = [Counter(t for f, y in zip(found, labels[:, c]) if y for t in f) for c in range(labels.shape[1])]
-        n, chosen = max(1, len(texts)), []
-        for c, counts in enumerate(positive):  # the terms that tell most about each category
-            share = labels[:, c].mean() if len(labels) else 0
-            spread = {t: (k - seen[t] * share) / np.sqrt(seen[t] * (1 - seen[t] / (n + 1))) for t, k in counts.items() if seen[t] >= least}
-            chosen += sorted((t for t in spread if spread[t] > clear), key=lambda t: (-spread[t], t))[: vocabulary // labels.shape[1]]
-        self.column = {t: i for i, t in enumerate(dict.fromkeys(chosen))}
+    def __init__(self, vocabulary: list[str], found: list[list[int]], labels: np.ndarray, folds: int = 5):
+        self.column = {t: i for i, t in enumerate(vocabulary)}
         x = self.features(found)
         fold = np.arange(len(x)) % folds
         self.weights = []
@@ -78,42 +72,76 @@ class ClassifierChain:
             self.weights.append(fit_logistic(x, y))
             x = np.hstack([x, out_of_fold[:, None]])
 
-    def features(self, found: list[set[str]]) -> np.ndarray:
+    def numbers(self, text: str | None) -> list[int]:
+        return [self.column[t] for t in terms(text) if t in self.column]
+
+    def features(self, found: list[list[int]]) -> np.ndarray:
         x = np.zeros((len(found), len(self.column)))
         for i, f in enumerate(found):
-            x[i, [self.column[t] for t in f if t in self.column]] = 1
+            x[i, f] = 1
         return x
 
     def predict(self, texts: list[str | None]) -> np.ndarray:
         """One probability for each text and category."""
-        x = self.features([terms(t) for t in texts])
+        x = self.features([self.numbers(t) for t in texts])
         for w in self.weights:
             x = np.hstack([x, probability(x, w)[:, None]])
         return x[:, len(self.column) :]
 
 
+def telling_terms(rows: DataFrame, categories: int, size: int = 64, least: int = 3, clear: float = 2.5) -> list[str]:
+    """For each category, the ``size`` terms that stand out most in its texts.
+
+    A term stands out by the texts of the category that have it beyond those expected, in units of the
+    spread of that number. ``rows`` has ``text`` and the labels ``_0, _1, ...``.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            seen: dict[str, list[int]] = {}
+            for text, *marks in zip(b.column(0), *[c.to_pylist() for c in b.columns[1:]]):
+                for t in terms(text.as_py()):
+                    sums = seen.setdefault(t, [0] * (categories + 1))
+                    sums[0] += 1
+                    for i, m in enumerate(marks):
+                        sums[i + 1] += m
+            columns = list(zip(*seen.values())) or [[]] * (categories + 1)
+            yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), *[pa.array(c, pa.int64()) for c in columns]], names=["term", "n", *[f"n{i}" for i in range(categories)]])
+
+    marks = [f"_{i}" for i in range(categories)]
+    shares = rows.select(F.count("*"), *[F.avg(m) for m in marks]).first()
+    counted = rows.select("text", *marks).mapInArrow(count, ", ".join(["term string, n long", *[f"n{i} long" for i in range(categories)]]))
+    counts = written(counted.groupBy("term").agg(*[F.sum(c).alias(c) for c in counted.columns[1:]]).filter(F.col("n") >= least), "terms")
+    chosen: dict[str, None] = {}
+    for i in range(categories):
+        spread = (F.col(f"n{i}") - F.col("n") * F.lit(shares[i + 1])) / F.sqrt(F.col("n") * (1 - F.col("n") / F.lit(shares[0] + 1.0)))
+        best = counts.select("term", spread.alias("spread")).filter(F.col("spread") > clear).orderBy(F.desc("spread"), "term").limit(size)
+        chosen |= dict.fromkeys(r.term for r in best.collect())
+    return list(chosen)
+
+
 def fit(docs: DataFrame, labels: DataFrame, categories: list[str], sample_rows: int = 10_000, seed: int = 11) -> ClassifierChain:
     """Fit a chain on at most ``sample_rows`` labelled documents, chosen at random.
 
     ``labels`` holds ``doc_id`` and one 0/1 column for each of ``categories``, in the order of the chain.
-    Rows with a null label are left out.
+    Rows with a null label are left out. Only the numbers of the chosen terms in the sampled texts are
+    collected. Without labelled rows every probability is near zero.
     """
-    known = labels.select("doc_id", *[F.col(c).cast("int").alias(f"_{i}") for i, c in enumerate(categories)]).dropna()
+    marks = [f"_{i}" for i in range(len(categories))]
+    known = labels.select("doc_id", *[F.col(c).cast("int").alias(m) for c, m in zip(categories, marks)]).dropna()
     chosen = known.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(sample_rows)
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("_text")).join(F.broadcast(chosen), "doc_id").orderBy("doc_id")
-    # Texts are sent as their distinct terms, so that long ones stay small.
-    bag = rows.mapInArrow(_bags(len(categories)), "terms string, labels array<int>").toPandas()
-    return ClassifierChain(bag.terms.tolist(), np.array(bag.labels.tolist(), dtype=int).reshape(-1, len(categories)))
-
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
+    rows = written(texts, "labelled")
+    empty = ClassifierChain(telling_terms(rows, len(categories)), [], np.zeros((0, len(categories))))
 
-def _bags(n: int):
-    def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            text = [" ".join(sorted(set((t.as_py() or "").lower().split()))) for t in b.column(1)]
-            marks = list(map(list, zip(*[b.column(2 + i).to_pylist() for i in range(n)])))
-            yield pa.RecordBatch.from_arrays([pa.array(text, pa.string()), pa.array(marks, pa.list_(pa.int32()))], names=["terms", "labels"])
+            found = pa.array([empty.numbers(t.as_py()) for t in b.column(1)], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([b.column(0), found, *b.columns[2:]], names=["doc_id", "found", *b.schema.names[2:]])
 
-    return bags
+    coded = rows.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *marks).mapInArrow(encode, "doc_id long, found array<int>, " + ", ".join(f"{m} int" for m in marks))
+    sample = coded.toPandas().sort_values("doc_id", kind="stable")
+    return ClassifierChain(list(empty.column), [list(f) for f in sample.found], sample[marks].to_numpy(dtype=int))
 
 
 def score(docs: DataFrame, chain: ClassifierChain, categories: list[str]) -> DataFrame:
