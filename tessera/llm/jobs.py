@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import licenses, lines, mixing, packing, simhash, toxicity, urls, vectors
+from tessera.llm import katz, licenses, lines, mixing, packing, simhash, toxicity, urls, vectors
 from tessera.sources.tables import read_table as table
 
 #: The tokenizer that packing counts in; the variable is expanded on each worker.
@@ -35,6 +35,11 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", "p_low_quality", "p_toxic", (F.col("p_toxic") > 0.5).alias("toxic"))
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability of every document under a backoff model, beside that of a plain unigram one."""
+    return katz.scored(table(spark, sf_dir, "documents"))
+
+
 def licence_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licence phrases and detected licences of every document."""
     return licenses.summary(table(spark, sf_dir, "documents"), LICENCE_PHRASES)
