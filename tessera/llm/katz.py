@@ -154,7 +154,7 @@ def scored(docs: DataFrame, block_tokens: int = 2_000_000) -> DataFrame:
                 word, at = np.unique(first[k], return_inverse=True)
                 kind = np.minimum(here[k], RARE + 1)
                 by_kind = [np.bincount(at, kind == r, minlength=len(word)).astype("i8") for r in range(1, RARE + 2)]
-                columns = [keys[word], *by_kind, np.bincount(at, here[k] * (kind > RARE), minlength=len(word)), np.bincount(at, alone(count[second[k]]), minlength=len(word))]
+                columns = [keys[word], *by_kind, *(np.bincount(at, x, minlength=len(word)).astype("f8") for x in (here[k] * (kind > RARE), alone(count[second[k]])))]
                 exact = np.array([(here[k] == RARE + 1).sum()] + [0] * (len(word) - 1))[: len(word)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in [*columns, exact]], names=["first", *sums, "beyond", "below", "sixth"])
 
