@@ -99,7 +99,7 @@ def scored(docs: DataFrame, block_tokens: int = 2_000_000) -> DataFrame:
     """
     blocks = written(token_blocks(docs, block_tokens), "blocks")
     entries = blocks.select("block", F.posexplode(F.arrays_zip("words", "trained")).alias("i", "word")).select("block", "i", F.col("word.words").alias("word"), F.col("word.trained").alias("trained"))
-    vocabulary = written(entries.groupBy("word").agg(F.sum("trained").alias("count")), "vocabulary")
+    vocabulary = written(entries.groupBy("word").agg(F.sum("trained").alias("count"), (F.count("*") == 1).alias("local")), "vocabulary")
     total, distinct = vocabulary.filter("count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     rare = vocabulary.filter(F.col("count").between(1, RARE + 1)).groupBy("count").agg(F.count("*").alias("n")).collect()
     single = discounts({r["count"]: r["n"] for r in rare})
@@ -112,28 +112,28 @@ def scored(docs: DataFrame, block_tokens: int = 2_000_000) -> DataFrame:
         return np.where(count > 0, known, lost / total if total else 1.0)
 
     key = F.xxhash64("word")
-    answers = entries.join(vocabulary, "word").groupBy("block").agg(F.collect_list(F.struct("i", "count", "trained", key.alias("key"))).alias("entry"))
+    answers = entries.join(vocabulary, "word").groupBy("block").agg(F.collect_list(F.struct("i", "count", F.col("local").cast("int").alias("local"), key.alias("key"))).alias("entry"))
     ready = written(blocks.select("block", "doc_id", "held_out", "n_tokens", "tokens").join(answers, "block"), "counted")
 
     def opened(row: dict[str, pa.Scalar]):
-        """Tokens, text lengths, and the dictionary's counts, own counts and keys of a block."""
+        """Tokens and text lengths of a block, and for its words the count, whether no other block has them, and the key."""
         sizes = row["n_tokens"].values.to_numpy()
         tokens = np.frombuffer(pa.decompress(row["tokens"].as_py(), decompressed_size=4 * int(sizes.sum()), codec="zstd", asbytes=True), "i4")
         entry = row["entry"].values
         order = np.argsort(entry.field("i").to_numpy())
-        return tokens, sizes, *(entry.field(c).to_numpy()[order] for c in ("count", "trained", "key"))
+        return tokens, sizes, *(entry.field(c).to_numpy()[order] for c in ("count", "local", "key"))
 
     def rows_of(b: pa.RecordBatch) -> Iterator[dict[str, pa.Scalar]]:
         return ({n: b.column(n)[i] for n in b.schema.names} for i in range(len(b)))
 
     def local_pairs(row: dict[str, pa.Scalar]):
         """Distinct pairs of known words, their training count here, and whether that is all there is."""
-        tokens, sizes, count, trained, keys = opened(row)
+        tokens, sizes, count, local, keys = opened(row)
         pairs, at = pairs_in(tokens, sizes, len(count), int(tokens[-1]))
         here = np.bincount(at[np.repeat(~row["held_out"].values.to_numpy(zero_copy_only=False), sizes)], minlength=len(pairs))
         first, second = pairs // len(count), pairs % len(count)
         known = (count[first] > 0) & (count[second] > 0)
-        closed = (trained[first] == count[first]) | (trained[second] == count[second])
+        closed = (local[first] | local[second]) > 0
         return first, second, here, known, closed, count, keys
 
     sums = [f"n{r}" for r in range(1, RARE + 2)]
