@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of column levels a crosstab will spread into its grid.
-MAX_CROSSTAB_LEVELS = 10_000
-
-
 def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     """Frequencies, shares and ranks of the non-null values of several columns.
 
@@ -32,17 +28,14 @@ def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
 def crosstab_long(df: DataFrame, pairs: list[tuple[str, str]], pair_names: list[str] | None = None) -> DataFrame:
     """Zero-filled two-way counts in long form (pair, row_value, col_value, n).
 
-    The grid of levels is built by spreading each row level over the column
-    levels, which are collected once with a cardinality cap; no cross join.
+    The grid of levels is built by spreading each row level over the set of
+    column levels, a subquery of its own; no cross join.
     """
     pair_names = pair_names or [f"{a},{b}" for a, b in pairs]
     col_name = pairs[0][1]
     if any(b != col_name for _, b in pairs):
         raise ValueError("all pairs must share the column variable")
-    levels_df = df.where(F.col(col_name).isNotNull()).select(col_name).distinct().limit(MAX_CROSSTAB_LEVELS + 1)
-    levels = sorted(r[0] for r in levels_df.collect())
-    if len(levels) > MAX_CROSSTAB_LEVELS:
-        raise ValueError(f"{col_name} has more than {MAX_CROSSTAB_LEVELS} levels")
+    levels = df.agg(F.collect_set(F.col(col_name).cast("string"))).scalar()
     items = F.array(
         *[F.struct(F.lit(name).alias("pair"), F.col(a).cast("string").alias("row_value")) for name, (a, _) in zip(pair_names, pairs)]
     )
@@ -53,7 +46,7 @@ def crosstab_long(df: DataFrame, pairs: list[tuple[str, str]], pair_names: list[
         F.count(F.lit(1)).alias("n")
     )
     row_levels = long.select("pair", "row_value").distinct()
-    grid = row_levels.withColumn(col_name, F.explode(F.array(*[F.lit(v) for v in levels]).cast("array<string>")))
+    grid = row_levels.withColumn(col_name, F.explode(levels))
     return grid.join(counts, ["pair", "row_value", col_name], "left").select(
         "pair", "row_value", col_name, F.coalesce("n", F.lit(0)).cast("long").alias("n")
     )

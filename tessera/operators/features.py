@@ -12,16 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of levels a text column may spread into indicator columns.
-MAX_LEVELS = 1_000
-
-
-def levels_of(df: DataFrame, col: str, cap: int = MAX_LEVELS) -> list:
-    """Sorted distinct non-null values of a column, refusing more than ``cap``."""
-    vals = [r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct().limit(cap + 1).collect()]
-    if len(vals) > cap:
-        raise ValueError(f"{col} has more than {cap} levels")
-    return sorted(vals)
+def levels_of(df: DataFrame, col: str) -> list:
+    """Sorted distinct non-null values of a column that is to become indicator columns."""
+    return sorted(r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct().collect())
 
 
 def one_hot_columns(df: DataFrame, cols: list[str], drop_first: bool = True, levels: dict | None = None) -> list[Column]:

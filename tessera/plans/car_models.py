@@ -51,13 +51,15 @@ def car_design(spark: SparkSession, data_dir: str, seed: int = SEED) -> tuple[Da
 
 def spark_penalty(alpha: float, l1_ratio: float, n: int, label_std: float) -> tuple[float, float]:
     """MLlib (regParam, elasticNetParam) for the penalty
-    alpha*r*||w||_1 + alpha*(1-r)/2*||w||^2 on 1/(2n)-scaled squared error.
+    alpha*r*||w||_1 + alpha*(1-r)/2*||w||^2 on 1/(2n)-scaled squared error, and for
+    ridge (r = 0) alpha*||w||^2 on the plain sum of squares.
 
-    MLlib fits on a label divided by its std, which rescales the L1 part only."""
+    MLlib divides both label and penalty by the label's std. That leaves the L1 part as
+    it is and weakens the L2 part by the std, which is put back here."""
     if alpha == 0:
         return 0.0, 0.0
-    l1 = alpha * l1_ratio / label_std
-    l2 = alpha * (1 - l1_ratio)
+    l1 = alpha * l1_ratio
+    l2 = alpha * (1 - l1_ratio) * label_std / (1 if l1_ratio else n)
     lam = l1 + l2
     return lam, (l1 / lam if lam > 0 else 0.0)
 

@@ -63,7 +63,8 @@ def conditional_exceedance(spark: SparkSession, data_dir: str, a: float = 5, b:
         F.count(x).alias("n"), F.count_if(x > a).alias("_a"), F.count_if(x > b).alias("_b"),
         F.min(x).alias("_lo"), F.max(x).alias("_hi"),
     )
-    uni = (F.col("_hi") - F.greatest(F.lit(float(b)), F.col("_lo"))) / (F.col("_hi") - F.greatest(F.lit(float(a)), F.col("_lo")))
+    uni = F.try_divide(F.col("_hi") - F.greatest(F.lit(float(b)), F.col("_lo")), F.col("_hi") - F.greatest(F.lit(float(a)), F.col("_lo")))
+    uni = F.coalesce(uni, (F.col("_hi") > b).cast("double"))  # all prices of the group are equal
     return s.select(
         "Fuel_Type", F.col("n").cast("long"),
         F.try_divide(F.col("_b").cast("double"), F.when(F.col("_a") > 0, F.col("_a").cast("double"))).alias("observed"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,10 +64,10 @@ def net_balance(ledger: DataFrame) -> DataFrame:
 
 
 def transfer_net_balance(spark: SparkSession, data_dir: str, database: str = "ledger") -> DataFrame:
-    """Create a database and typed ledger table, append the raw transfers, and
-    report each account's net balance from the stored table."""
+    """Create a database and a typed ledger table with a name of its own, append the
+    raw transfers, and report each account's net balance from the stored table."""
     location = run_dir(spark, "transfer_ledger")
-    table = create_catalog_table(spark, database, "transfers", LEDGER_DDL, location)
+    table = create_catalog_table(spark, database, f"transfers_{uuid.uuid4().hex[:12]}", LEDGER_DDL, location)
     raw = read_table(spark, data_dir, "transfer_ledger").select(
         F.col("Sender_ID").cast("bigint"),
         F.col("Receiver_ID").cast("bigint"),

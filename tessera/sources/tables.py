@@ -62,12 +62,10 @@ def create_catalog_table(
 ) -> str:
     """Create a database and a typed, empty Parquet table at ``location``.
 
-    Returns the qualified table name. The table is external: dropping it never
-    deletes data the job did not write.
+    Returns the qualified table name. Fails if the table exists already.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     qualified = f"`{database}`.`{table}`"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     spark.sql(f"CREATE TABLE {qualified} ({ddl_columns}) USING parquet LOCATION '{location}'")
     return qualified
 

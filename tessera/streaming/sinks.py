@@ -60,6 +60,7 @@ class VersionedTable:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        fresh = batch.persist()  # read twice below; stateful work must run once
         if self.keys:
             earlier = [v for v in finished_versions(spark, self.table_dir) if v < batch_id]
             if earlier:
@@ -67,6 +68,7 @@ class VersionedTable:
                 kept = previous.join(batch.select(*self.keys).distinct(), self.keys, "left_anti")
                 batch = kept.unionByName(batch)
         batch.write.mode("overwrite").parquet(version_path(self.table_dir, batch_id))
+        fresh.unpersist()
         self._written.append(batch_id)
         for old in self._written[:-2]:
             fs, p, _ = _fs(spark, version_path(self.table_dir, old))

@@ -1,11 +1,15 @@
 import math
 
 import numpy as np
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import LinearRegression
 
 from tessera.operators.models import (
     elastic_net_from_stats, elastic_net_path, gram_by_fold, least_squares_from_stats, sse_from_stats,
 )
 from tessera.plans import car_models
+from tessera.plans.car_models import spark_penalty
+from tessera.plans.cars import conditional_exceedance
 
 
 def _stats(spark):
@@ -58,3 +62,25 @@ def test_coefficients_and_search(spark, sf001):
     assert all(best.mean_rmse <= r.mean_rmse for r in path)
     cv = car_models.cross_validate(spark, sf001).collect()
     assert len(cv) == 6
+
+
+def test_penalties_match_coordinate_descent(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(400, 3))
+    x = (x - x.mean(axis=0)) / x.std(axis=0)
+    y = x @ [900.0, -300.0, 0.4] + 2000 + rng.normal(0, 50, 400)
+    rows = spark.createDataFrame([(Vectors.dense(a), float(b)) for a, b in zip(x, y)], ["features", "label"])
+    stats = {"n": 400, "sy": y.sum(), "syy": y @ y, "sx": x.sum(axis=0), "sxy": x.T @ y, "sxx": x.T @ x}
+    for alpha, ratio in ((1.0, 0.0), (1.0, 1.0), (1.0, 0.5)):
+        reg, mix = spark_penalty(alpha, ratio, 400, y.std(ddof=1))
+        got = LinearRegression(regParam=reg, elasticNetParam=mix, standardization=False, tol=1e-10, maxIter=500).fit(rows)
+        _, want = elastic_net_from_stats(stats, alpha if ratio else alpha / 400, ratio)
+        assert np.allclose(got.coefficients.toArray(), want, rtol=2e-3, atol=0.05)
+
+
+def test_exceedance_of_a_single_price(spark, tmp_path):
+    one = [("a", 2015, 7.0, 8.0, 10, "CNG", "Dealer", "Manual", 0), ("b", 2015, 12.0, 13.0, 10, "Petrol", "Dealer", "Manual", 0)]
+    names = "Car_Name string, Year long, Selling_Price double, Present_Price double, Kms_Driven long, Fuel_Type string, Seller_Type string, Transmission string, Owner long"
+    spark.createDataFrame(one, names).write.parquet(str(tmp_path / "car_listings.parquet"))
+    got = {r.Fuel_Type: r.uniform for r in conditional_exceedance(spark, str(tmp_path)).collect()}
+    assert got == {"CNG": 0.0, "Petrol": 1.0}

@@ -70,3 +70,13 @@ def test_binomial_golden(spark):
     assert abs(r[0].eq1 - 0.121060821) < 1e-9 and abs(r[0].ge1 - 0.9717524751) < 1e-9
     assert abs(r[1].eq7 - 0.1171875) < 1e-12 and abs(r[1].le7 - 0.9453125) < 1e-12
     assert abs(r[1].ge7 - 0.171875) < 1e-12
+
+
+def test_an_existing_table_survives(spark, sf0001):
+    from tessera.plans.ledger import transfer_net_balance
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS kept_ledger")
+    spark.sql("CREATE TABLE IF NOT EXISTS kept_ledger.transfers (x int) USING parquet")
+    spark.sql("INSERT INTO kept_ledger.transfers VALUES (7)")
+    assert transfer_net_balance(spark, sf0001, database="kept_ledger").count() > 0
+    assert spark.table("kept_ledger.transfers").first().x == 7
