@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.shared import written
@@ -17,9 +17,35 @@ from tessera.llm.shared import written
 RARE = 5
 
 BLOCK = "block long, doc_id array<long>, held_out array<boolean>, n_tokens array<int>, tokens binary, words array<binary>, trained array<int>"
+WORD_ASKED = "part int, block long, at binary, words binary, trained binary"
+WORD_COUNTS = "part int, block long, at binary, id binary, count binary, of_counts array<long>"
+PAIR_ASKED = "part int, block long, first binary, second binary, here binary, after binary"
+PAIR_COUNTS = "part int, block long, count binary, of_counts array<long>, home int, first binary, kinds binary, below binary"
+WORD_WEIGHTS = "block long, at binary, id binary, count binary, shrink binary, weight binary"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
+def packed(x: np.ndarray, rising: bool = False) -> bytes:
+    """Eight-byte numbers, compressed byte place by byte place; of ``rising`` ones the steps between them."""
+    x = np.diff(x, prepend=0) if rising else x
+    places = np.ascontiguousarray(x if x.dtype == "f8" else x.astype("i8")).view("u1").reshape(-1, 8).T
+    return len(x).to_bytes(8, "little") + pa.compress(places.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, rising: bool = False, kind: str = "i8") -> np.ndarray:
+    """The numbers in what ``packed`` returned."""
+    n = int.from_bytes(data[:8], "little")
+    places = np.frombuffer(pa.decompress(data[8:], decompressed_size=8 * n, codec="zstd", asbytes=True), "u1")
+    x = np.ascontiguousarray(places.reshape(8, n).T).reshape(-1).view(kind)
+    return np.cumsum(x) if rising else x
+
+
+def table(columns: str, rows: list[dict]) -> pa.Table:
+    """Rows as an Arrow table with the ``columns`` of a schema in DDL; keys that a row lacks are null."""
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
+    return pa.Table.from_pylist(rows, pa.schema([(n, kinds[k]) for n, k in (c.split() for c in columns.split(", "))]))
+
+
 def discounts(of_counts: dict[int, int]) -> np.ndarray:
     """Good-Turing factor of each count 0..RARE+1; larger counts are trusted and have factor 1.
 
@@ -59,8 +85,7 @@ def token_blocks(docs: DataFrame, block_tokens: int = 2_000_000) -> DataFrame:
         def block() -> pa.RecordBatch:
             tokens = np.concatenate(parts)
             trained = np.bincount(tokens[np.repeat(~np.array(held), sizes)], minlength=len(number))
-            packed = pa.compress(tokens.tobytes(), codec="zstd", asbytes=True)
-            row = ([base + done], [ids], [held], [sizes], [packed], [list(number)], [trained])
+            row = ([base + done], [ids], [held], [sizes], [packed(tokens)], [list(number)], [trained])
             kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int32()))
             return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(row, kinds)], names=["block", "doc_id", "held_out", "n_tokens", "tokens", "words", "trained"])
 
@@ -82,6 +107,18 @@ def token_blocks(docs: DataFrame, block_tokens: int = 2_000_000) -> DataFrame:
     return texts.mapInArrow(encode, BLOCK)
 
 
+def runs(parts: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each value of a sorted array with the places that hold it."""
+    starts = np.flatnonzero(np.diff(parts, prepend=-1))
+    for a, b in zip(starts, [*starts[1:], len(parts)]):
+        yield int(parts[a]), slice(a, b)
+
+
+def histogram(count: np.ndarray) -> list[int]:
+    """How many of the counts are 1, 2, ... RARE + 1."""
+    return np.bincount(count[count <= RARE + 1], minlength=RARE + 2)[1:].tolist()
+
+
 def scored(docs: DataFrame, block_tokens: int = 2_000_000) -> DataFrame:
     """Log10 probability of every whole text under a bigram model of the documents that are not held out.
 
@@ -89,114 +126,171 @@ def scored(docs: DataFrame, block_tokens: int = 2_000_000) -> DataFrame:
     discounts leave goes to the other words in proportion to their own discounted probability, by a weight that
     makes each distribution sum to one over the vocabulary and one symbol for all unseen words.
 
-    Counts live in tables partitioned by word and by pair. Documents are kept in blocks with a dictionary each; a
-    block asks the tables once for each distinct word and pair, so common ones weigh no more than rare ones in any
-    join, and then scores its documents by itself. Pairs that can't occur in other blocks, because one of their words
-    doesn't, are counted where they are.
+    Documents are kept in blocks with a dictionary each. Counts are made and stored in parts, as many as the corpus
+    needs for ``block_tokens`` tokens a part: each block sends every part its distinct words, later its distinct pairs,
+    with their counts in the block, as packed arrays, and gets back the counts in the whole corpus. So a common word or
+    pair weighs no more than a rare one. Pairs lie with their first word; those of a frequent first word are
+    dealt over several parts by their second.
 
     Returns ``doc_id, held_out, n_tokens, n_known`` (tokens seen in training), ``train_tokens, base_score`` (of
     single words with 0.1 added to each count) and ``score``. Null texts are empty and score their end.
     """
     blocks = written(token_blocks(docs, block_tokens), "blocks")
-    entries = blocks.select("block", F.posexplode(F.arrays_zip("words", "trained")).alias("i", "word")).select("block", "i", F.col("word.words").alias("word"), F.col("word.trained").alias("trained"))
-    vocabulary = written(entries.groupBy("word").agg(F.sum("trained").alias("count"), (F.count("*") == 1).alias("local")), "vocabulary")
-    total, distinct = vocabulary.filter("count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    rare = vocabulary.filter(F.col("count").between(1, RARE + 1)).groupBy("count").agg(F.count("*").alias("n")).collect()
-    single = discounts({r["count"]: r["n"] for r in rare})
-    lost = sum((1 - single[r["count"]]) * r["count"] * r["n"] for r in rare) or total / (total + 1)  # always leave room for new words
-    scale = (total - lost) / max(1, total - sum((1 - single[r["count"]]) * r["count"] * r["n"] for r in rare))
+    tokens_in_all = blocks.agg(F.sum(F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0
+    parts = 1 + tokens_in_all // block_tokens
+
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
+        return ({n: b.column(n)[i] for n in b.schema.names} for b in batches for i in range(len(b)))
+
+    def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            words, trained = row["words"].as_py(), row["trained"].values.to_numpy()
+            part = np.array([zlib.crc32(w) for w in words]) % parts
+            order = np.argsort(part, kind="stable")
+            asked = [
+                {"part": p, "block": row["block"].as_py(), "at": packed(order[s], True), "trained": packed(trained[order[s]]), "words": pack_words([words[i] for i in order[s]])}
+                for p, s in runs(part[order])
+            ]
+            yield from table(WORD_ASKED, asked).to_batches()
+
+    def pack_words(words: list[bytes]) -> bytes:
+        text = b" ".join(words)  # words hold no blanks
+        return len(text).to_bytes(8, "little") + pa.compress(text, codec="zstd", asbytes=True)
+
+    def count_words(asked: pa.Table) -> pa.Table:
+        """Number the words of a part by falling count and answer each block."""
+        number: dict[bytes, int] = {}
+        rows = asked.to_pylist()
+        for r in rows:
+            words = pa.decompress(r["words"][8:], decompressed_size=int.from_bytes(r["words"][:8], "little"), codec="zstd", asbytes=True).split(b" ")
+            r["number"] = np.array([number.setdefault(w, len(number)) for w in words])
+        count = np.zeros(len(number), "i8")
+        for r in rows:
+            count[r["number"]] += unpacked(r["trained"])
+        rank = np.empty(len(count), "i8")
+        rank[np.argsort(-count, kind="stable")] = np.arange(len(count))
+        ids = (rows[0]["part"] << 32) + rank
+        answers = [{"part": r["part"], "block": r["block"], "at": r["at"], "id": packed(ids[r["number"]]), "count": packed(count[r["number"]])} for r in rows]
+        answers[0]["of_counts"] = [int(count.sum()), int((count > 0).sum()), *histogram(count)]
+        return table(WORD_COUNTS, answers)
+
+    def summed(df: DataFrame, n: int) -> list[int]:
+        return [x or 0 for x in df.agg(*[F.sum(F.col("of_counts")[i]) for i in range(n)]).first()]
+
+    vocabulary = written(blocks.select("block", "words", "trained").mapInArrow(ask_words, WORD_ASKED).groupBy("part").applyInArrow(count_words, WORD_COUNTS), "words")
+    total, distinct, *rare = summed(vocabulary, RARE + 3)
+    single = discounts(dict(enumerate(rare, 1)))
+    freed = sum((1 - single[r]) * r * n for r, n in enumerate(rare, 1))
+    lost = freed or total / (total + 1)  # always leave room for new words
+    scale = (total - lost) / max(1, total - freed)
 
     def alone(count: np.ndarray) -> np.ndarray:
         """Probability of single words; those never seen share one symbol."""
         known = single[np.minimum(count, RARE + 1)] * count * scale / max(total, 1)
         return np.where(count > 0, known, lost / total if total else 1.0)
 
-    key = F.xxhash64("word")
-    answers = entries.join(vocabulary, "word").groupBy("block").agg(F.collect_list(F.struct("i", "count", F.col("local").cast("int").alias("local"), key.alias("key"))).alias("entry"))
-    ready = written(blocks.select("block", "doc_id", "held_out", "n_tokens", "tokens").join(answers, "block"), "counted")
-
-    def opened(row: dict[str, pa.Scalar]):
-        """Tokens and text lengths of a block, and for its words the count, whether no other block has them, and the key."""
-        sizes = row["n_tokens"].values.to_numpy()
-        tokens = np.frombuffer(pa.decompress(row["tokens"].as_py(), decompressed_size=4 * int(sizes.sum()), codec="zstd", asbytes=True), "i4")
-        entry = row["entry"].values
-        order = np.argsort(entry.field("i").to_numpy())
-        return tokens, sizes, *(entry.field(c).to_numpy()[order] for c in ("count", "local", "key"))
-
-    def rows_of(b: pa.RecordBatch) -> Iterator[dict[str, pa.Scalar]]:
-        return ({n: b.column(n)[i] for n in b.schema.names} for i in range(len(b)))
-
-    def local_pairs(row: dict[str, pa.Scalar]):
-        """Distinct pairs of known words, their training count here, and whether that is all there is."""
-        tokens, sizes, count, local, keys = opened(row)
+    def gathered(answers: list[dict], names: dict[str, str]) -> list[np.ndarray]:
+        """Columns of a block's words, put together from the answers of all parts."""
+        at = np.concatenate([unpacked(a["at"], True) for a in answers])
+        out = []
+        for name, kind in names.items():
+            column = np.empty(len(at), kind)
+            column[at] = np.concatenate([unpacked(a[name], kind=kind) for a in answers])
+            out.append(column)
+        return out
+
+    def block_pairs(row: dict[str, pa.Scalar], ids: np.ndarray, count: np.ndarray):
+        """Tokens, distinct pairs, the pair at each token, and the pairs of known words by part, first and second word."""
+        tokens, sizes = unpacked(row["tokens"].as_py()), row["n_tokens"].values.to_numpy()
         pairs, at = pairs_in(tokens, sizes, len(count), int(tokens[-1]))
-        here = np.bincount(at[np.repeat(~row["held_out"].values.to_numpy(zero_copy_only=False), sizes)], minlength=len(pairs))
         first, second = pairs // len(count), pairs % len(count)
-        known = (count[first] > 0) & (count[second] > 0)
-        closed = (local[first] | local[second]) > 0
-        return first, second, here, known, closed, count, keys
-
-    sums = [f"n{r}" for r in range(1, RARE + 2)]
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for row in rows_of(b):
-                first, second, here, known, closed, count, keys = local_pairs(row)
-                k = np.flatnonzero(known & ~closed)
-                columns = [np.full(len(k), row["block"].as_py()), k, keys[first[k]], keys[second[k]], here[k], alone(count[second[k]])]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["block", "k", "first", "second", "here", "below"])
-
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for row in rows_of(b):
-                first, second, here, known, closed, count, keys = local_pairs(row)
-                k = np.flatnonzero(known & closed & (here > 0))
-                word, at = np.unique(first[k], return_inverse=True)
-                kind = np.minimum(here[k], RARE + 1)
-                by_kind = [np.bincount(at, kind == r, minlength=len(word)).astype("i8") for r in range(1, RARE + 2)]
-                columns = [keys[word], *by_kind, *(np.bincount(at, x, minlength=len(word)).astype("f8") for x in (here[k] * (kind > RARE), alone(count[second[k]])))]
-                exact = np.array([(here[k] == RARE + 1).sum()] + [0] * (len(word) - 1))[: len(word)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in [*columns, exact]], names=["first", *sums, "beyond", "below", "sixth"])
-
-    slot = Window.partitionBy("first", "second")
-    asked = ready.mapInArrow(ask, "block long, k long, first long, second long, here long, below double")
-    counted = written(asked.withColumn("count", F.sum("here").over(slot)).withColumn("one", F.row_number().over(slot.orderBy("block")) == 1).filter("count > 0").drop("second", "here"), "pairs")
-    own = counted.filter("one").groupBy("first").agg(
-        *[F.sum((F.least("count", F.lit(RARE + 1)) == r).cast("long")).alias(n) for r, n in enumerate(sums, 1)],
-        F.sum(F.when(F.col("count") > RARE, F.col("count")).otherwise(0)).cast("double").alias("beyond"), F.sum("below").alias("below"), F.sum((F.col("count") == RARE + 1).cast("long")).alias("sixth"),
-    )
-    closed = ready.mapInArrow(close, ", ".join(["first long", *[f"{n} long" for n in sums], "beyond double, below double, sixth long"]))
-    contexts = written(own.unionByName(closed).groupBy("first").agg(*[F.sum(c).alias(c) for c in [*sums, "beyond", "below", "sixth"]]), "contexts")
-    seen = contexts.agg(*[F.sum(c) for c in [*sums[:RARE], "sixth"]]).first()
-    double = discounts({r: n or 0 for r, n in enumerate(seen, 1)})
-
-    held = sum((F.col(n) * float(r * double[r]) for r, n in enumerate(sums[:RARE], 1)), F.col("beyond"))
-    whole = sum((F.col(n) * r for r, n in enumerate(sums[:RARE], 1)), F.col("beyond"))
-    # If nothing was discounted after a word, room is made for one more occurrence.
-    shrink = F.when(held < whole, F.lit(1.0)).otherwise(whole / (whole + 1))
-    weights = contexts.select(F.col("first").alias("key"), shrink.alias("shrink"), ((1 - held * shrink / whole) / (1 - F.col("below"))).alias("weight"))
-    words = ready.select("block", F.explode("entry").alias("e")).select("block", "e.i", "e.key").join(weights, "key").groupBy("block").agg(F.collect_list(F.struct("i", "shrink", "weight")).alias("weights"))
-    found = counted.groupBy("block").agg(F.collect_list(F.struct("k", "count")).alias("pairs"))
+        k = np.flatnonzero((count[first] > 0) & (count[second] > 0))
+        share = ids[second[k]] % (1 + 4 * count[first[k]] // block_tokens)
+        mixed = (ids[first[k]] + (share << 20)).astype("u8") * np.uint64(0x9E3779B97F4A7C15)
+        part = ((mixed >> np.uint64(33)) % np.uint64(parts)).astype("i8")
+        order = np.lexsort((ids[second[k]], ids[first[k]], part))
+        return tokens, sizes, first, second, at, k[order], part[order]
+
+    def ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            ids, count = gathered(row["answers"].as_py(), {"id": "i8", "count": "i8"})
+            _, sizes, first, second, at, k, part = block_pairs(row, ids, count)
+            here = np.bincount(at[np.repeat(~row["held_out"].values.to_numpy(zero_copy_only=False), sizes)], minlength=len(first))
+            asked = [
+                {"part": p, "block": row["block"].as_py(), "first": packed(ids[first[k[s]]], True), "second": packed(ids[second[k[s]]]), "here": packed(here[k[s]]), "after": packed(count[second[k[s]]])}
+                for p, s in runs(part)
+            ]
+            yield from table(PAIR_ASKED, asked).to_batches()
+
+    def count_pairs(asked: pa.Table) -> pa.Table:
+        """Answer each block, and sum up for each first word the pairs by count and the probabilities of their second words."""
+        rows = asked.to_pylist()
+        first = np.concatenate([unpacked(r["first"], True) for r in rows])
+        second, here, after = (np.concatenate([unpacked(r[c]) for r in rows]) for c in ("second", "here", "after"))
+        order = np.lexsort((second, first))
+        new = (np.diff(first[order], prepend=-1) != 0) | (np.diff(second[order], prepend=-1) != 0)
+        starts = np.flatnonzero(new)
+        count = np.add.reduceat(here[order], starts)
+        every = np.empty(len(order), "i8")
+        every[order] = count[np.cumsum(new) - 1]
+        ends = np.cumsum([int.from_bytes(r["here"][:8], "little") for r in rows])
+        answers = [{"part": r["part"], "block": r["block"], "count": packed(c)} for r, c in zip(rows, np.split(every, ends[:-1]))]
+        answers[0]["of_counts"] = histogram(count)
+
+        seen = count > 0
+        count, first, after = count[seen], first[order[starts[seen]]], after[order[starts[seen]]]
+        words, at = np.unique(first, return_inverse=True)
+        kinds = [np.bincount(at, count == r, minlength=len(words)) for r in range(1, RARE + 1)]
+        kinds = np.stack([*kinds, np.bincount(at, count * (count > RARE), minlength=len(words))]).astype("i8")
+        below = np.bincount(at, alone(after), minlength=len(words)).astype("f8")
+        contexts = [{"home": h, "first": packed(words[s], True), "kinds": packed(kinds[:, s].reshape(-1)), "below": packed(below[s])} for h, s in runs(words >> 32)]
+        return table(PAIR_COUNTS, answers + contexts)
+
+    by_block = vocabulary.groupBy("block").agg(F.collect_list(F.struct("at", "id", "count")).alias("answers"))
+    texts = blocks.drop("words", "trained")
+    pairs = written(texts.join(by_block, "block").mapInArrow(ask_pairs, PAIR_ASKED).groupBy("part").applyInArrow(count_pairs, PAIR_COUNTS), "pairs")
+    double = discounts(dict(enumerate(summed(pairs, RARE + 1), 1)))
+
+    def weigh(words: pa.Table, contexts: pa.Table) -> pa.Table:
+        """Backoff weights of a part's words, for each block that has them."""
+        rows = contexts.to_pylist()
+        first = np.concatenate([np.empty(0, "i8"), *(unpacked(r["first"], True) for r in rows)])
+        kinds = np.concatenate([np.empty((RARE + 1, 0)), *(unpacked(r["kinds"]).reshape(RARE + 1, -1) for r in rows)], axis=1)
+        below = np.concatenate([np.empty(0), *(unpacked(r["below"], kind="f8") for r in rows)])
+        known, at = np.unique(first, return_inverse=True)
+        *few, many, below = (np.bincount(at, x, minlength=len(known)) for x in [*kinds, below])
+        held = many + sum(r * double[r] * n for r, n in enumerate(few, 1))
+        whole = many + sum(r * n for r, n in enumerate(few, 1))
+        # If nothing was discounted after a word, room is made for one more occurrence.
+        shrink = np.where(held < whole, 1.0, whole / (whole + 1))
+        weight = (1 - held * shrink / whole) / (1 - below)
+        known, shrink, weight = np.r_[known, -1], np.r_[shrink, 1.0], np.r_[weight, 1.0]
+        answers = []
+        for r in words.to_pylist():
+            ids = unpacked(r["id"])
+            place = np.searchsorted(known[:-1], ids)
+            place[known[place] != ids] = len(known) - 1
+            answers.append({"block": r["block"], "at": r["at"], "id": r["id"], "count": r["count"], "shrink": packed(shrink[place]), "weight": packed(weight[place])})
+        return table(WORD_WEIGHTS, answers)
+
+    contexts = pairs.filter("home is not null").select("home", "first", "kinds", "below")
+    weights = vocabulary.drop("of_counts").groupBy("part").cogroup(contexts.groupBy("home")).applyInArrow(weigh, WORD_WEIGHTS)
+    weights = weights.groupBy("block").agg(F.collect_list(F.struct("at", "id", "count", "shrink", "weight")).alias("answers"))
+    found = pairs.filter("block is not null").groupBy("block").agg(F.collect_list(F.struct("part", "count")).alias("pairs"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for row in rows_of(b):
-                first, second, here, known, closed, count, _ = local_pairs(row)
-                tokens, sizes, *_ = opened(row)
-                _, at = pairs_in(tokens, sizes, len(count), int(tokens[-1]))
-                together = np.where(known & closed, here, 0)
-                if row["pairs"].is_valid:
-                    together[row["pairs"].values.field("k").to_numpy()] = row["pairs"].values.field("count").to_numpy()
-                shrink, weight = np.ones(len(count)), np.ones(len(count))
-                if row["weights"].is_valid:
-                    w = row["weights"].values
-                    shrink[w.field("i").to_numpy()], weight[w.field("i").to_numpy()] = w.field("shrink").to_numpy(), w.field("weight").to_numpy()
-                direct = double[np.minimum(together, RARE + 1)] * together * shrink[first] / np.maximum(count[first], 1)
-                p = np.log10(np.where(together > 0, direct, weight[first] * alone(count[second])))
-                base = np.log10((count + 0.1) / (total + 0.1 * (distinct + 1)))
-                starts = np.cumsum(sizes) - sizes
-                sums = [np.add.reduceat(x, starts) for x in ((count > 0).astype("i8")[tokens], base[tokens], p[at])]
-                columns = [row["doc_id"].values, row["held_out"].values, pa.array(sizes, pa.int64()), *map(pa.array, sums)]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
-
-    return ready.join(words, "block", "left").join(found, "block", "left").mapInArrow(score, SCORES).withColumn("train_tokens", F.lit(total).cast("long"))
+        for row in rows_of(batches):
+            ids, count, shrink, weight = gathered(row["answers"].as_py(), {"id": "i8", "count": "i8", "shrink": "f8", "weight": "f8"})
+            tokens, sizes, first, second, at, k, _ = block_pairs(row, ids, count)
+            together = np.zeros(len(first), "i8")
+            if len(k):
+                together[k] = np.concatenate([unpacked(a["count"]) for a in sorted(row["pairs"].as_py(), key=lambda a: a["part"])])
+            direct = double[np.minimum(together, RARE + 1)] * together * shrink[first] / np.maximum(count[first], 1)
+            p = np.log10(np.where(together > 0, direct, weight[first] * alone(count[second])))
+            base = np.log10((count + 0.1) / (total + 0.1 * (distinct + 1)))
+            starts = np.cumsum(sizes) - sizes
+            sums = [np.add.reduceat(x, starts) for x in ((count > 0).astype("i8")[tokens], base[tokens], p[at])]
+            columns = [row["doc_id"].values, row["held_out"].values, pa.array(sizes, pa.int64()), *map(pa.array, sums)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+
+    return texts.join(weights, "block").join(found, "block", "left").mapInArrow(score, SCORES).withColumn("train_tokens", F.lit(total).cast("long"))
