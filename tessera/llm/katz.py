@@ -69,7 +69,7 @@ def pairs_in(tokens: np.ndarray, sizes: np.ndarray, words: int, end: int) -> tup
     return np.unique(before * words + tokens, return_inverse=True)
 
 
-def token_blocks(docs: DataFrame, block_tokens: int = 2_000_000) -> DataFrame:
+def token_blocks(docs: DataFrame, block_tokens: int = 1_000_000) -> DataFrame:
     """Documents in blocks of about ``block_tokens``, each with a dictionary of its own words.
 
     A-Z are lower-cased; tokens are the words between ASCII white space and an end, which is the empty word.
@@ -119,7 +119,7 @@ def histogram(count: np.ndarray) -> list[int]:
     return np.bincount(count[count <= RARE + 1], minlength=RARE + 2)[1:].tolist()
 
 
-def scored(docs: DataFrame, block_tokens: int = 2_000_000) -> DataFrame:
+def scored(docs: DataFrame, block_tokens: int = 1_000_000) -> DataFrame:
     """Log10 probability of every whole text under a bigram model of the documents that are not held out.
 
     A pair of words seen in training has its Good-Turing discounted share of the first word's count. What the
