@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from tessera.operators.features import ScaleStats, one_hot_columns
 from tessera.operators.metrics import regression_metrics
 from tessera.operators.models import (
-    add_stats, assemble, elastic_net_from_stats, elastic_net_path, gram_by_fold, least_squares_from_stats, sse_from_stats,
-    standardized,
+    add_stats, assemble, elastic_net_path, gram_by_fold, least_squares_from_stats, linear_prediction, sse_from_stats, standardized,
 )
 from tessera.operators.ordering import OCC, content_key, expand_occurrences, hash_fraction
 from tessera.plans.cars import CATEGORIES, REFERENCE_YEAR
@@ -165,12 +164,38 @@ def penalty_search(spark: SparkSession, data_dir: str, k: int = 5, seed: int = S
     return spark.createDataFrame(out, "alpha double, l1_ratio double, mean_rmse double, std_rmse double, best boolean")
 
 
-def refit_best(spark: SparkSession, data_dir: str, alpha: float, l1_ratio: float) -> DataFrame:
-    """Test-set metrics of the elastic net refitted on all training rows."""
+# Candidate penalties of the tuned models: (alphas, l1 ratios).
+TUNING = {
+    "ridge": ([i / 100 for i in range(1, 101)], [0.0]),
+    "lasso": ([float(i) for i in range(1, 101)], [1.0]),
+    "elastic_net": ([float(i) for i in range(1, 101)], L1_RATIOS),
+}
+
+
+def _fit_path(stats: dict, model: str, alphas: list[float], ratio: float):
+    """Fits of one model for many alphas. A ridge penalty stands beside the plain sum of squared
+    errors, the others beside its half mean."""
+    return elastic_net_path(stats, [a / stats["n"] for a in alphas] if model == "ridge" else alphas, ratio)
+
+
+def car_price_tuned_models(spark: SparkSession, data_dir: str, k: int = 5, seed: int = SEED) -> DataFrame:
+    """Train and test error of ridge, lasso and elastic net, each refitted on all training rows with the
+    penalty that has the lowest mean validation error over k folds of them (RMSE for ridge, else MSE).
+
+    All fits come from one scan of per-fold Gram matrices; one more scan scores the rows."""
     df, feats = car_design(spark, data_dir)
-    s = gram_by_fold(df.withColumn("_one", F.lit(1)), feats, LABEL, "part")
-    b, w = elastic_net_from_stats(s["train"], alpha, l1_ratio)
-    pred = F.lit(float(b))
-    for c, wi in zip(feats, w):
-        pred = pred + F.lit(float(wi)) * F.col(c)
-    return regression_metrics(df.withColumn("pred", pred), LABEL, "pred", by=["part"])
+    folds = gram_by_fold(_fold_column(df.where(F.col("part") == "train"), k, seed), feats, LABEL, "fold")
+    rest = {f: add_stats([s for g, s in folds.items() if g != f]) for f in folds}
+    scored = []
+    for model, (alphas, ratios) in TUNING.items():
+        tried = []
+        for ratio in ratios:
+            mse = np.array([[sse_from_stats(val, b, w) / val["n"] for b, w in zip(*_fit_path(rest[f], model, alphas, ratio))] for f, val in folds.items()])
+            tried += [(e, a, ratio) for e, a in zip((np.sqrt(mse) if model == "ridge" else mse).mean(axis=0), alphas)]
+        _, alpha, ratio = min(tried)
+        (b,), (w,) = _fit_path(add_stats(list(folds.values())), model, [alpha], ratio)
+        scored.append(F.struct(F.lit(model).alias("model"), F.lit(alpha).alias("alpha"), F.lit(ratio).alias("l1_ratio"), linear_prediction(b, w, feats).alias("pred")))
+    rows = df.select("part", LABEL, F.inline(F.array(*scored)))
+    return regression_metrics(rows, LABEL, "pred", by=["model", "part", "alpha", "l1_ratio"]).select(
+        "model", "part", "alpha", "l1_ratio", "n", "r2", "mae", "mse", "rmse"
+    )

@@ -11,6 +11,7 @@ the broadcast does not grow with the table.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -25,9 +26,6 @@ from tessera.operators.features import ScaleStats
 from tessera.operators.ordering import KEY, content_key, rank_by_hash
 from tessera.plans.forest import LABEL, SEED, _forest, terrain_columns
 
-# Rows per label compared with every point for the silhouette; labels with at
-# most this many rows are compared exactly.
-SILHOUETTE_REFERENCE = 2500
 # Rows per block when a task compares its rows with a reference set.
 BLOCK = 512
 
@@ -92,9 +90,9 @@ def elbow_curve(spark: SparkSession, data_dir: str, ks: range = range(2, 10), se
     return spark.createDataFrame(rows, "k int, wcss double, drop double")
 
 
-def _reference(ranked: DataFrame, cols: list[str], per_label: int) -> tuple[np.ndarray, np.ndarray, dict]:
-    ref = ranked.where(F.col("_rn") <= per_label).select(LABEL, *cols).toPandas()
-    labels = ref[LABEL].to_numpy()
+def _reference(ranked: DataFrame, label: str, cols: list[str], per_label: int) -> tuple[np.ndarray, np.ndarray, dict]:
+    ref = ranked.where(F.col("_rn") <= per_label).select(label, *cols).toPandas()
+    labels = ref[label].to_numpy()
     pts = ref[cols].to_numpy(dtype=float)
     return labels, pts, {int(v): int((labels == v).sum()) for v in np.unique(labels)}
 
@@ -106,26 +104,24 @@ def _mean_dist(x: np.ndarray, ref: np.ndarray, ref_labels: np.ndarray, uniq: np.
     return np.stack([d[:, ref_labels == u].sum(1) for u in uniq], axis=1)
 
 
-def silhouette_score(spark: SparkSession, data_dir: str, seed: int = SEED,
-                     per_label: int = SILHOUETTE_REFERENCE) -> DataFrame:
-    """Mean silhouette per cover type and overall (label 0) on standardised
-    terrain measures with Euclidean distance.
+def silhouettes(points: DataFrame, key: str, label: str, cols: list[str], seed: int = SEED, error: float = 0.01) -> DataFrame:
+    """The silhouette ``s`` of every point among labelled points, with Euclidean distance.
 
-    Each point's mean distance to a label is taken over that label's seeded
-    reference rows (all of them for labels up to ``per_label`` rows, which are
-    then exact); a point in its own label's reference excludes itself."""
-    scaled, cols, _ = scaled_terrain(spark, data_dir)
-    ranked = rank_by_hash(scaled.withColumn(KEY, content_key(["Id"], seed, occurrence=None)), [LABEL]).cache()
-    ref_labels, ref, sizes = _reference(ranked, cols, per_label)
+    Mean distances to a label are taken over 1 / (4 error^2) of its rows, drawn by seed (all, if it has fewer):
+    a mean of values between 0 and 1 then has a standard error of at most ``error``. A point drawn for its own
+    label leaves itself out."""
+    per_label = math.ceil(1 / (4 * error * error))
+    ranked = rank_by_hash(points.withColumn(KEY, content_key([key], seed, occurrence=None)), [label]).cache()
+    ref_labels, ref, sizes = _reference(ranked, label, cols, per_label)
     uniq = np.array(sorted(sizes))
-    counts = {int(r[0]): int(r[1]) for r in ranked.groupBy(LABEL).count().collect()}
+    counts = {int(r[0]): int(r[1]) for r in ranked.groupBy(label).count().collect()}
     ref_n = np.array([sizes[u] for u in uniq], dtype=float)
     label_n = {u: counts[u] for u in uniq}
 
     def run(batches):
         for b in batches:
             x = b[cols].to_numpy(dtype=float)
-            lab = b[LABEL].to_numpy()
+            lab = b[label].to_numpy()
             in_ref = (b["_rn"].to_numpy() <= per_label)
             out = np.empty(len(b))
             for i in range(0, len(b), BLOCK):
@@ -146,7 +142,14 @@ def silhouette_score(spark: SparkSession, data_dir: str, seed: int = SEED,
             yield pd.DataFrame({"label": lab.astype("int64"), "s": out})
 
     schema = StructType([StructField("label", LongType()), StructField("s", DoubleType())])
-    per_point = ranked.select(LABEL, "_rn", *cols).mapInPandas(run, schema)
+    return ranked.select(label, "_rn", *cols).mapInPandas(run, schema)
+
+
+def silhouette_score(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Mean silhouette per cover type and overall (label 0) on standardised
+    terrain measures with Euclidean distance."""
+    scaled, cols, _ = scaled_terrain(spark, data_dir)
+    per_point = silhouettes(scaled, "Id", LABEL, cols, seed)
     per_label_mean = per_point.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.avg("s").alias("mean_s"))
     overall = per_point.agg(F.lit(0).cast("long").alias("label"), F.count(F.lit(1)).alias("n"), F.avg("s").alias("mean_s"))
     return per_label_mean.unionByName(overall)
@@ -246,14 +249,13 @@ def _cut(merges, n_leaves: int, k: int) -> np.ndarray:
     return np.array([order[r] for r in roots])
 
 
-def merge_tree(spark: SparkSession, data_dir: str, micro: int = MICRO_CLUSTERS, seed: int = SEED):
-    """Micro-clusters by k-means on the standardised measures (one distributed
+def merge_tree(scaled: DataFrame, key: str, cols: list[str], micro: int = MICRO_CLUSTERS, seed: int = SEED):
+    """Micro-clusters by k-means on standardised measures (one distributed
     fit), then Ward merges of their weighted centroids. Returns the assigned
-    rows (Id, micro), the merges and the number of leaves."""
-    scaled, cols, _ = scaled_terrain(spark, data_dir)
+    rows (key, micro), the merges, the leaf of each micro-cluster and the number of leaves."""
     points = _vectors(scaled, cols).cache()
     model = fit_kmeans(points, micro, seed)
-    assigned = model.transform(points).select("Id", F.col("prediction").alias("micro"))
+    assigned = model.transform(points).select(key, F.col("prediction").alias("micro"))
     weights = {int(r.micro): int(r["count"]) for r in assigned.groupBy("micro").count().collect()}
     centers = np.array(model.clusterCenters())
     used = sorted(weights)
@@ -266,17 +268,24 @@ def hierarchical_linkage(spark: SparkSession, data_dir: str, k: int = 7, last: i
     """The last ``last`` Ward merges (dendrogram data: step, left, right node ids,
     merge distance, merged size in rows) and the cluster count after each; the
     cut at k is where clusters_after equals k."""
-    _, merges, _, n_leaves = merge_tree(spark, data_dir)
+    scaled, cols, _ = scaled_terrain(spark, data_dir)
+    _, merges, _, n_leaves = merge_tree(scaled, "Id", cols)
     tail = merges[-last:]
     rows = [(s, l, r, d, int(z), n_leaves - s) for s, l, r, d, z in tail]
     return spark.createDataFrame(
         rows, "step int, left int, right int, distance double, size long, clusters_after int")
 
 
-def hierarchical_assign(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
-    """Every plot labelled with its cluster when the Ward tree is cut at k."""
-    assigned, merges, leaf_of, n_leaves = merge_tree(spark, data_dir)
+def cut_tree(scaled: DataFrame, key: str, cols: list[str], k: int) -> DataFrame:
+    """The cluster of every row when the Ward tree is cut at k: ``key, cluster``."""
+    assigned, merges, leaf_of, n_leaves = merge_tree(scaled, key, cols)
     cut = _cut(merges, n_leaves, k)
-    mapping = spark.createDataFrame([(int(m), int(cut[i])) for m, i in leaf_of.items()], "micro int, cluster int")
+    mapping = scaled.sparkSession.createDataFrame([(int(m), int(cut[i])) for m, i in leaf_of.items()], "micro int, cluster int")
     # One row per micro-cluster: a bounded table.
-    return assigned.join(F.broadcast(mapping), "micro").select("Id", "cluster")
+    return assigned.join(F.broadcast(mapping), "micro").select(key, "cluster")
+
+
+def hierarchical_assign(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
+    """Every plot labelled with its cluster when the Ward tree is cut at k."""
+    scaled, cols, _ = scaled_terrain(spark, data_dir)
+    return cut_tree(scaled, "Id", cols, k)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import threshold_bucket
 from tessera.operators.profile import null_counts as count_nulls
-from tessera.sources import read_table
+from tessera.session import run_dir
+from tessera.sources import any_charset, read_csv, read_table, write_csv, write_table
 
 
 def _incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +76,17 @@ def incident_count_charts(spark: SparkSession, data_dir: str, top_armed: int = 7
     return ranked.where((F.col("chart") != "armed") | (F.col("_r") <= top_armed)).drop("_r")
 
 
+def incident_csv_exchange(spark: SparkSession, data_dir: str, encoding: str = "windows-1252") -> DataFrame:
+    """Export the incident records as headed CSV files and load these into a typed table.
+
+    Only characters that the encoding lacks change, to '?'."""
+    records = read_table(spark, data_dir, "incident_records")
+    with any_charset(spark):
+        files = write_csv(records, run_dir(spark, "incident_csv"), encoding)
+        loaded = write_table(read_csv(spark, files, records.schema, encoding), run_dir(spark, "incident_loaded"))
+    return spark.read.parquet(loaded)
+
+
 def incident_top_locations(spark: SparkSession, data_dir: str, n_cities: int = 12, n_states: int = 20) -> DataFrame:
     """The most frequent cities and states with their counts and ranks."""
     df = _incidents(spark, data_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import run_dir
@@ -18,6 +18,7 @@ def account_flows(ledger: DataFrame) -> DataFrame:
     sender and, when the receiver is known, as received by its receiver."""
     valid = ledger.where(F.col("Amount").isNotNull())
     return valid.select(
+        F.col("Transaction_ID").alias("day"),
         F.inline(
             F.array(
                 F.struct(
@@ -31,7 +32,7 @@ def account_flows(ledger: DataFrame) -> DataFrame:
                     F.col("Amount").alias("amount"),
                 ),
             )
-        )
+        ),
     ).where(F.col("account_id").isNotNull())
 
 
@@ -63,6 +64,28 @@ def net_balance(ledger: DataFrame) -> DataFrame:
     )
 
 
+def daily_balances(ledger: DataFrame) -> DataFrame:
+    """What each account received and sent per day with transfers, and its balance at the end of that day.
+
+    Movements are summed to one row per account and day before the running total, so an
+    account's window holds its days, however many transfers it has."""
+    is_in = F.col("is_received") == 1
+    zero = F.lit(0).cast("decimal(12,2)")
+    days = account_flows(ledger).groupBy("account_id", "day").agg(
+        F.sum(F.when(is_in, F.col("amount")).otherwise(zero)).cast("decimal(22,2)").alias("received"),
+        F.sum(F.when(is_in, zero).otherwise(F.col("amount"))).cast("decimal(22,2)").alias("sent"),
+    )
+    so_far = Window.partitionBy("account_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    balance = F.sum(F.col("received") - F.col("sent")).over(so_far).cast("decimal(23,2)")
+    return days.select("account_id", "day", "received", "sent", balance.alias("balance"))
+
+
+def ledger_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account statement: received, sent and end-of-day balance per account and day with transfers."""
+    raw = read_table(spark, data_dir, "transfer_ledger")
+    return daily_balances(raw.withColumns({"Transaction_ID": F.col("Transaction_ID").cast("date"), "Amount": F.col("Amount").cast("decimal(12,2)")}))
+
+
 def transfer_net_balance(spark: SparkSession, data_dir: str, database: str = "ledger") -> DataFrame:
     """Create a database and a typed ledger table with a name of its own, append the
     raw transfers, and report each account's net balance from the stored table."""
@@ -78,6 +101,17 @@ def transfer_net_balance(spark: SparkSession, data_dir: str, database: str = "le
     return net_balance(spark.table(table))
 
 
+# Daily statement from two stacked sides.
+DAILY_BALANCES_SQL = """
+WITH t AS (SELECT * FROM transfer_ledger WHERE Amount IS NOT NULL),
+side AS (SELECT Sender_ID AS acc, CAST(Transaction_ID AS DATE) AS day, 0 AS i, Amount AS o FROM t
+         UNION ALL SELECT Receiver_ID, CAST(Transaction_ID AS DATE), Amount, 0 FROM t WHERE Receiver_ID IS NOT NULL),
+d AS (SELECT acc, day, SUM(i) AS i, SUM(o) AS o FROM side GROUP BY acc, day)
+SELECT CAST(acc AS BIGINT) AS account_id, day, CAST(i AS DECIMAL(22,2)) AS received, CAST(o AS DECIMAL(22,2)) AS sent,
+       CAST(SUM(i - o) OVER (PARTITION BY acc ORDER BY day) AS DECIMAL(23,2)) AS balance
+FROM d
+"""
+
 # Net balance as the source's full outer join of sent and received totals.
 NET_BALANCE_SQL = """
 WITH t AS (SELECT * FROM transfer_ledger WHERE Amount IS NOT NULL),

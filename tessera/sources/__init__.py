@@ -2,6 +2,7 @@
 
 from tessera.sources.tables import (
     read_table,
+    any_charset,
     read_csv,
     write_csv,
     write_table,
