@@ -8,6 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tessera.session import run_dir
+
+
+def of_known_size(df: DataFrame, name: str = "groups") -> DataFrame:
+    """An aggregated table, written to the shared folder and read back.
+
+    Spark then knows its size when it plans a join: if small, it is broadcast and the other side stays where it is, even
+    if a key holds a third of its rows; if not, both sides are shuffled."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def anti_join_rows(df: DataFrame, flagged: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Remove every row equal (null-safe, in ``cols``) to some row of ``flagged``.

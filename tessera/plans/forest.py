@@ -11,6 +11,7 @@ from tessera.functions.distributions import normal_cdf, normal_quantile
 from tessera.functions.numeric import hypotenuse, row_mean
 from tessera.operators.ordering import assign_folds
 from tessera.operators.profile import describe, numeric_columns
+from tessera.operators.relational import of_known_size
 from tessera.sources import read_table
 
 LABEL = "Cover_Type"
@@ -113,7 +114,7 @@ def zscore_outliers(spark: SparkSession, data_dir: str, z: float = 3.0) -> DataF
         *[F.avg(F.col(c).cast("double")).alias(f"_m_{c}") for c in cols],
         *[F.stddev_pop(F.col(c).cast("double")).alias(f"_s_{c}") for c in cols],
     )
-    j = df.join(stats, LABEL)
+    j = df.join(of_known_size(stats), LABEL)
     zs = [F.try_divide(F.abs(F.col(c) - F.col(f"_m_{c}")), F.when(F.col(f"_s_{c}") > 0, F.col(f"_s_{c}"))) for c in cols]
     max_z = F.greatest(*[F.coalesce(x, F.lit(0.0)) for x in zs])
     n_beyond = sum((F.coalesce(x, F.lit(0.0)) > z).cast("int") for x in zs)

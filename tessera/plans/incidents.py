@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import threshold_bucket
 from tessera.operators.profile import null_counts as count_nulls
+from tessera.operators.relational import of_known_size
 from tessera.session import run_dir
 from tessera.sources import any_charset, read_csv, read_table, write_csv, write_table
 
@@ -26,6 +27,7 @@ def box_stats(df: DataFrame, value: str, by: list[str], whis: float = 1.5) -> Da
     ).select(
         *by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
+    q = of_known_size(q)
     lo = F.col("q1") - F.lit(whis) * F.col("iqr")
     hi = F.col("q3") + F.lit(whis) * F.col("iqr")
     fences = q.select(*by, lo.alias("_lo"), hi.alias("_hi"))

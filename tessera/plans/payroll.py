@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import contains_ci, equals_ci
+from tessera.operators.relational import of_known_size
 from tessera.sources import read_table
 
 PAY_COLUMNS = ["Id", "EmployeeName", "JobTitle", "TotalPay", "TotalPayBenefits", "Year"]
@@ -84,19 +85,28 @@ def payroll_title_keyword_count(spark: SparkSession, data_dir: str, keyword: str
 def payroll_title_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record counts per normalised job title with most- and least-common ranks.
 
-    The ranking windows run over the aggregated title table (one row per distinct
-    title), never over raw records.
+    Titles are numbered among those with the same count and first two letters; how many titles stand before
+    such a group comes from the small table of group sizes. So no task sorts all titles.
     """
     df = _payroll(spark, data_dir)
     titles = df.groupBy(F.upper(F.trim("JobTitle")).alias("title")).agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("Year").alias("n_distinct_years")
     )
-    return titles.select(
+    titles = of_known_size(titles.withColumn("start", F.coalesce(F.substring("title", 1, 2), F.lit(""))), "titles")
+
+    def before(order: Column) -> Column:
+        earlier = Window.orderBy(order, "start").rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("titles").over(earlier), F.lit(0))
+
+    groups = titles.groupBy("n", "start").agg(F.count("*").alias("titles"))
+    groups = groups.select("n", "start", before(F.desc("n")).alias("more"), before(F.asc("n")).alias("fewer"))
+    place = F.row_number().over(Window.partitionBy("n", "start").orderBy("title"))
+    return titles.withColumn("place", place).join(groups, ["n", "start"]).select(
         "title",
         "n",
         "n_distinct_years",
-        F.row_number().over(Window.orderBy(F.desc("n"), F.asc("title"))).cast("int").alias("rank_desc"),
-        F.row_number().over(Window.orderBy(F.asc("n"), F.asc("title"))).cast("int").alias("rank_asc"),
+        (F.col("more") + F.col("place")).cast("int").alias("rank_desc"),
+        (F.col("fewer") + F.col("place")).cast("int").alias("rank_asc"),
     )
 
 
@@ -114,8 +124,7 @@ def payroll_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year: record count, max and mean total pay, mean pay with benefits and
     how many records exceed that year's mean.
 
-    The per-year means (one row per year) are joined back to the records; AQE
-    broadcasts that small side after checking its runtime size."""
+    The per-year means (one row per year) are joined back to the records."""
     df = _payroll(spark, data_dir)
     per_year = df.groupBy("Year").agg(
         F.count(F.lit(1)).alias("n_records"),
@@ -123,6 +132,7 @@ def payroll_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("TotalPay").alias("avg_total_pay"),
         F.avg("TotalPayBenefits").alias("avg_total_pay_benefits"),
     )
+    per_year = of_known_size(per_year)
     above = (
         df.select("Year", "TotalPayBenefits")
         .join(per_year.select("Year", "avg_total_pay_benefits"), "Year")

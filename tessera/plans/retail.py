@@ -10,6 +10,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from tessera.functions.dates import calendar_columns, parse_ntz
 from tessera.functions.text import strip_code_letters
 from tessera.operators.profile import table_profile as profile_table
+from tessera.operators.relational import of_known_size
 from tessera.session import path_exists, run_dir
 from tessera.sources import read_table
 
@@ -70,7 +71,7 @@ def retail_above_country_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country: lines whose total exceeds the country's mean line total and the
     distinct customers among them. Means (one row per country) are joined back."""
     df = _invoices(spark, data_dir).select(F.trim("Country").alias("Country"), "CustomerID", line_total().alias("t"))
-    means = df.groupBy("Country").agg(F.avg("t").alias("mean_total"), F.count(F.lit(1)).alias("n_lines"))
+    means = of_known_size(df.groupBy("Country").agg(F.avg("t").alias("mean_total"), F.count(F.lit(1)).alias("n_lines")))
     above = (
         df.join(means.select("Country", "mean_total"), "Country")
         .where(F.col("t") > F.col("mean_total"))
@@ -166,20 +167,17 @@ def retail_customers_approx(spark: SparkSession, data_dir: str, rsd: float = 0.0
 def retail_top_customers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Top k customers by net spend per country with their share of the country's spend.
 
-    Lines are reduced to (country, customer) totals before any ranking, so a
-    customer holding a tenth of all lines costs one row in the window."""
+    Lines are reduced to (country, customer) totals before any ranking. As the ranking stands alone, each
+    task passes on only its own top k per country."""
     df = _invoices(spark, data_dir).where(F.col("CustomerID").isNotNull())
     per = df.groupBy(F.trim("Country").alias("Country"), "CustomerID").agg(
         F.sum(line_total()).alias("spend"), F.count_distinct("InvoiceNo").alias("n_invoices")
     )
     w = Window.partitionBy("Country").orderBy(F.desc("spend"), F.asc("CustomerID"))
-    w_all = Window.partitionBy("Country")
-    ranked = per.select(
-        "*",
-        F.row_number().over(w).alias("rank"),
-        F.sum("spend").over(w_all).alias("_country_total"),
-    )
-    return ranked.where(F.col("rank") <= k).select(
+    per = of_known_size(per, "customers")
+    totals = per.groupBy("Country").agg(F.sum("spend").alias("_country_total"))
+    top = per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return top.join(totals, "Country").select(
         "Country",
         F.col("rank").cast("int"),
         "CustomerID",
