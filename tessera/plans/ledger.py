@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import run_dir
@@ -13,12 +13,12 @@ from tessera.sources import append_rows, create_catalog_table, read_table
 LEDGER_DDL = "Sender_ID BIGINT, Receiver_ID BIGINT, Amount DECIMAL(12,2), Transaction_ID DATE"
 
 
-def account_flows(ledger: DataFrame) -> DataFrame:
+def account_flows(ledger: DataFrame, *keep: Column) -> DataFrame:
     """One row per (account, side) movement: a transfer counts as sent by its
-    sender and, when the receiver is known, as received by its receiver."""
+    sender and, when the receiver is known, as received by its receiver. ``keep`` columns stay beside them."""
     valid = ledger.where(F.col("Amount").isNotNull())
     return valid.select(
-        F.col("Transaction_ID").alias("day"),
+        *keep,
         F.inline(
             F.array(
                 F.struct(
@@ -71,7 +71,7 @@ def daily_balances(ledger: DataFrame) -> DataFrame:
     account's window holds its days, however many transfers it has."""
     is_in = F.col("is_received") == 1
     zero = F.lit(0).cast("decimal(12,2)")
-    days = account_flows(ledger).groupBy("account_id", "day").agg(
+    days = account_flows(ledger, F.col("Transaction_ID").alias("day")).groupBy("account_id", "day").agg(
         F.sum(F.when(is_in, F.col("amount")).otherwise(zero)).cast("decimal(22,2)").alias("received"),
         F.sum(F.when(is_in, zero).otherwise(F.col("amount"))).cast("decimal(22,2)").alias("sent"),
     )
