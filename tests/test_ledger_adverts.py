@@ -72,11 +72,11 @@ def test_binomial_golden(spark):
     assert abs(r[1].ge7 - 0.171875) < 1e-12
 
 
-def test_an_existing_table_survives(spark, sf0001):
+def test_an_existing_table_survives(spark, sf0001, tmp_path):
     from tessera.plans.ledger import transfer_net_balance
 
     spark.sql("CREATE DATABASE IF NOT EXISTS kept_ledger")
-    spark.sql("CREATE TABLE IF NOT EXISTS kept_ledger.transfers (x int) USING parquet")
+    spark.sql(f"CREATE TABLE kept_ledger.transfers (x int) USING parquet LOCATION '{tmp_path}/transfers'")
     spark.sql("INSERT INTO kept_ledger.transfers VALUES (7)")
     assert transfer_net_balance(spark, sf0001, database="kept_ledger").count() > 0
     assert spark.table("kept_ledger.transfers").first().x == 7
