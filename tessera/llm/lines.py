@@ -104,12 +104,20 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_bytes: int = 40, tas
 
     Lines of documents without a doc_id take no part; rows that share a doc_id count as one document.
     """
+    return matched_lines(docs, max_edits, min_bytes, task_rows, tile_rows).filter("redundant").drop("redundant")
+
+
+def matched_lines(docs: DataFrame, max_edits: int, min_bytes: int, task_rows: int = 1_000_000, tile_rows: int = 1_000) -> DataFrame:
+    """Every line with an earlier match, as in ``repeated_lines``, and whether that makes it ``redundant``.
+
+    Lines under ``min_bytes`` match equal ones only. Blank lines are left out.
+    """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            columns = list(zip(*((d, n, line_key(x)) for d, n, x in _lines(b, min_bytes)))) or [[], [], []]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "line", "key"])
+            columns = list(zip(*((d, n, line_key(x), len(x) < min_bytes) for d, n, x in _lines(b, 1)))) or [[], [], [], []]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.bool_()])], names=["doc_id", "line", "key", "short"])
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
@@ -142,9 +150,9 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_bytes: int = 40, tas
         last = np.r_[new[1:], True]  # the row of a line that says whether the segment is its own
         return pa.table({"mark": mark[wanted & last], "key": key[wanted & last]})
 
-    where = written(texts.mapInArrow(places, "doc_id long, line long, key long"), "lines")
+    where = written(texts.mapInArrow(places, "doc_id long, line long, key long, short boolean"), "lines")
     firsts = where.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
-    tasks = where.count() * 12 // task_rows + 1
+    tasks = where.filter("NOT short").count() * 12 // task_rows + 1
     marks = texts.mapInArrow(signed, "mark long, key long").withColumn("_task", F.pmod("mark", F.lit(tasks)))
     members = written(marks.groupBy("_task").applyInArrow(shared, "mark long, key long").select("mark", F.shiftright("key", 1).alias("half"), (F.col("key") % 2 == 1).alias("own")), "members")
 
@@ -191,7 +199,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_bytes: int = 40, tas
     return (
         where.join(known.select("key", earlier.alias("earlier")), "key")
         .filter(F.struct("doc_id", "line") != F.col("earlier"))
-        .select("doc_id", "line", F.col("earlier.doc_id").alias("first_doc_id"), F.col("earlier.line").alias("first_line"))
+        .select("doc_id", "line", F.col("earlier.doc_id").alias("first_doc_id"), F.col("earlier.line").alias("first_line"), (~F.col("short")).alias("redundant"))
         .distinct()
     )
 
@@ -199,12 +207,15 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_bytes: int = 40, tas
 def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_bytes: int = 40) -> DataFrame:
     """Take every line out of its text that an earlier one makes redundant (see ``repeated_lines``).
 
-    A document that loses lines and keeps none of at least ``min_bytes`` goes. All other columns, and texts
-    without such lines, stay as they are.
+    A document that loses lines goes if all it has left is white space and lines that an earlier document has
+    too. All other columns, and texts without such lines, stay as they are.
     """
-    gone = written(repeated_lines(docs, max_edits, min_bytes), "repeated").groupBy("doc_id").agg(F.collect_list(F.col("line").cast("int")).alias("_gone"))
+    matched = written(matched_lines(docs, max_edits, min_bytes), "repeated")
+    number = F.col("line").cast("int")
+    known = F.collect_list(F.when(F.col("redundant") | (F.col("first_doc_id") < F.col("doc_id")), number))
+    gone = matched.groupBy("doc_id").agg(F.collect_list(F.when(F.col("redundant"), number)).alias("_gone"), known.alias("_known")).filter(F.size("_gone") > 0)
     lines = F.split(F.col("text"), F.lit("\n"))
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone")), lambda i: F.get(F.col("_lines"), i))
-    cut = docs.join(gone, "doc_id", "left").withColumn("_lines", F.when(F.col("_gone").isNotNull(), lines)).withColumn("_kept", F.when(F.col("_gone").isNotNull(), kept))
-    whole = F.exists("_kept", lambda x: F.octet_length(F.trim(x)) >= min_bytes)
-    return cut.filter(F.col("_gone").isNull() | whole).withColumn("text", F.coalesce(F.array_join("_kept", "\n"), F.col("text"))).select(*docs.columns)
+    without = lambda c: F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(c)), lambda i: F.get(F.col("_lines"), i))
+    cut = docs.join(gone, "doc_id", "left").withColumn("_lines", F.when(F.col("_gone").isNotNull(), lines))
+    own = F.exists(without("_known"), lambda x: x.rlike(r"\S"))
+    return cut.filter(F.col("_gone").isNull() | own).withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(without("_gone"), "\n"))).select(*docs.columns)

@@ -100,6 +100,13 @@ def test_repeated_lines_equal_brute_force(spark, tile_rows):
     assert all(kept[i] == "\n".join(x for n, x in enumerate(t.split("\n")) if (i, n) not in want) for i, t in rows)
 
 
+def test_documents_of_short_lines_outlive_a_shared_header(spark):
+    header = prose(1, 9)
+    rows = [(1, f"{header}\nold rhyme\nnew moon"), (2, f"{header}\na verse of\nits own\nold rhyme"), (3, f"{header}\n \t\r\nnew moon\n"), (4, f"{header}\n\n"), (5, f"{header}\ntwice\ntwice")]
+    kept = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept == {1: rows[0][1], 2: "a verse of\nits own\nold rhyme", 5: "twice\ntwice"}
+
+
 def test_packing_round_trip(docs):
     from tokenizers import Tokenizer
 
