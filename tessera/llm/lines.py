@@ -93,14 +93,41 @@ def _lines(part: pa.RecordBatch, least: int) -> Iterator[tuple[int, int, bytes]]
                     yield doc_id, n, line
 
 
+def passages(lines: list[tuple[int, bytes]], least: int) -> Iterator[tuple[int, int, int, int]]:
+    """The shortest passages of ``least`` bytes that start or end at each shorter line of a document.
+
+    ``lines`` are its numbered lines without the blank ones. Yields a mark of the passage's short lines, half
+    the key of the long line at its end or start (if there is none, the mark below zero), and its first and last short line.
+    Every line of a longer passage lies in one of those that the passage holds whole.
+    """
+    from xxhash import xxh64_intdigest
+
+    for step in (1, -1):
+        for i, (_, line) in enumerate(lines):
+            size, at, half = 0, i, 0
+            while len(line) < least and 0 <= at < len(lines) and size < least:
+                size += len(lines[at][1])
+                if len(lines[at][1]) >= least:
+                    half = line_key(lines[at][1]) >> 1
+                at += step
+            if size >= least:
+                ends = sorted((i, at - step * (2 if half else 1)))
+                mark = xxh64_intdigest(b"\n".join(x for _, x in lines[ends[0] : ends[1] + 1]), step if half and step > 0 else 2 if half else 0)
+                yield mark >> 1, half or -(mark >> 1), lines[ends[0]][0], lines[ends[1]][0]
+
+
 def repeated_lines(docs: DataFrame, max_edits: int = 2, min_bytes: int = 40, task_rows: int = 1_000_000, tile_rows: int = 1_000) -> DataFrame:
     """Every line that an earlier one makes redundant: ``doc_id, line, first_doc_id, first_line``.
 
-    Lines are compared without white space around them, their edits counted in bytes of UTF-8; those under
-    ``min_bytes`` are left alone. A line is redundant if an equal one, or one at most ``max_edits`` away,
-    stands earlier by doc_id and line number (from 0). Equal lines meet by key. For the others, each distinct
-    line is split into ``max_edits + 1`` segments, one of which any near line must contain; lines that share
-    one at fitting places are verified. Of a segment that very many lines share, tiles of them meet in pairs.
+    Lines are compared without white space around them, their edits counted in bytes of UTF-8. A line of at
+    least ``min_bytes`` is redundant if an equal one, or one at most ``max_edits`` away, stands earlier by doc_id
+    and line number (from 0). Equal lines meet by key. For the others, each distinct line is split into
+    ``max_edits + 1`` segments, one of which any near line must contain; lines that share one at fitting places
+    are verified. Of a segment that very many lines share, tiles of them meet in pairs.
+
+    A shorter line is redundant if it belongs to a passage of at least ``min_bytes`` that stands earlier, line by
+    line and without overlap: wrapped text and the short lines beside a repeated long one, but not a common
+    phrase in new surroundings. Long lines next to it may differ by edits there too.
 
     Lines of documents without a doc_id take no part; rows that share a doc_id count as one document.
     """
@@ -110,7 +137,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_bytes: int = 40, tas
 def matched_lines(docs: DataFrame, max_edits: int, min_bytes: int, task_rows: int = 1_000_000, tile_rows: int = 1_000) -> DataFrame:
     """Every line with an earlier match, as in ``repeated_lines``, and whether that makes it ``redundant``.
 
-    Lines under ``min_bytes`` match equal ones only. Blank lines are left out.
+    Lines under ``min_bytes`` match equal ones only, and are redundant as part of a passage. Blank lines are left out.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
@@ -119,6 +146,15 @@ def matched_lines(docs: DataFrame, max_edits: int, min_bytes: int, task_rows: in
             columns = list(zip(*((d, n, line_key(x), len(x) < min_bytes) for d, n, x in _lines(b, 1)))) or [[], [], [], []]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.bool_()])], names=["doc_id", "line", "key", "short"])
 
+    def spots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            found = []
+            for row in range(b.num_rows):
+                lines = list(_lines(b.slice(row, 1), 1))
+                found += [(*p, lines[0][0]) for p in passages([x[1:] for x in lines], min_bytes)]
+            columns = list(zip(*found)) or [[]] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["mark", "half", "start", "end", "doc_id"])
+
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
 
@@ -179,27 +215,38 @@ def matched_lines(docs: DataFrame, max_edits: int, min_bytes: int, task_rows: in
     candidates = texts.mapInArrow(wanted, "half long, text binary").groupBy("half").agg(F.first("text").alias("text")).join(chosen, "half").join(by_half, "half")
 
     def verify(table: pa.Table) -> pa.Table:
-        found: dict[int, tuple[int, int]] = {}
+        found: dict[int, tuple[int, int, int]] = {}
         rows = table.to_pandas().sort_values(["mark", "left", "right", "doc_id", "line"])
         for (_, left, right), group in rows.groupby(["mark", "left", "right"], sort=False):
             near = list(group[["half", "text", "own", "tile", "doc_id", "line"]].itertuples(index=False, name=None))
             for i, (half, text, own, tile, *_) in enumerate(near):
-                for _, other, its_own, its_tile, doc_id, line in near[:i]:
-                    if half in found and found[half] <= (doc_id, line):
+                for its_half, other, its_own, its_tile, doc_id, line in near[:i]:
+                    if half in found and found[half][:2] <= (doc_id, line):
                         break
                     if (own or its_own) and (left == right or tile != its_tile) and edits_within(text, other, max_edits):
-                        found[half] = (doc_id, line)
+                        found[half] = (doc_id, line, its_half)
                         break
-        return pa.table({"half": pa.array(found, pa.int64()), "doc_id": pa.array([d for d, _ in found.values()], pa.int64()), "line": pa.array([n for _, n in found.values()], pa.int64())})
+        doc_ids, numbers, halves = zip(*found.values()) if found else ([], [], [])
+        return pa.table({"half": pa.array(found, pa.int64()), "doc_id": pa.array(doc_ids, pa.int64()), "line": pa.array(numbers, pa.int64()), "other": pa.array(halves, pa.int64())})
 
     dealt = tiled(members, "mark", "half", tile_rows).join(candidates, "half").withColumn("_task", F.pmod(F.xxhash64("mark", "left", "right"), F.lit(tasks)))
-    near = dealt.groupBy("_task").applyInArrow(verify, "half long, doc_id long, line long").groupBy("half").agg(F.min(F.struct("doc_id", "line")).alias("near"))
+    pairs = dealt.groupBy("_task").applyInArrow(verify, "half long, doc_id long, line long, other long").groupBy("half").agg(F.min(F.struct("doc_id", "line", "other")).alias("near"))
+    pairs = written(pairs.select("half", F.struct("near.doc_id", "near.line").alias("near"), "near.other"), "near")
+    near = pairs.drop("other")
+
+    # A passage beside a long line counts for that line and for the earliest one near to it.
+    read = texts.mapInArrow(spots, "mark long, half long, start long, end long, doc_id long").join(pairs.select("half", "other"), "half", "left")
+    read = written(read.withColumn("half", F.explode(F.array_compact(F.array("half", "other")))).drop("other"), "passages")
+    origin = read.groupBy("mark", "half").agg(F.min(F.struct("doc_id", "start", "end")).alias("origin"), F.count("*").alias("n")).filter("n > 1")
+    again = read.join(origin, ["mark", "half"]).filter("doc_id != origin.doc_id OR start > origin.end")
+    within = again.select("doc_id", F.explode(F.sequence("start", "end")).alias("line")).distinct().withColumn("within", F.lit(True))
     known = firsts.withColumn("half", F.shiftright("key", 1)).join(near, "half", "left").filter("n > 1 OR near IS NOT NULL")
     earlier = F.least("first", "near")
     return (
         where.join(known.select("key", earlier.alias("earlier")), "key")
         .filter(F.struct("doc_id", "line") != F.col("earlier"))
-        .select("doc_id", "line", F.col("earlier.doc_id").alias("first_doc_id"), F.col("earlier.line").alias("first_line"), (~F.col("short")).alias("redundant"))
+        .join(within, ["doc_id", "line"], "left")
+        .select("doc_id", "line", F.col("earlier.doc_id").alias("first_doc_id"), F.col("earlier.line").alias("first_line"), (~F.col("short") | F.col("within").isNotNull()).alias("redundant"))
         .distinct()
     )
 

@@ -107,6 +107,23 @@ def test_documents_of_short_lines_outlive_a_shared_header(spark):
     assert kept == {1: rows[0][1], 2: "a verse of\nits own\nold rhyme", 5: "twice\ntwice"}
 
 
+def test_short_lines_go_with_the_passage_they_repeat(spark):
+    verse = ["roses by the gate", "", "the gate is shut", "no one", "comes"]
+    long = prose(3, 9)
+    texts = [
+        ["yes", *verse, "one end", long, "yes"],
+        ["other words here", *verse, "another end", "no one", "yes"],  # the verse goes, its lines elsewhere stay
+        ["comes", "no one", "the gate is shut", "roses by the gate"],  # known lines in a new order
+        ["a reply", long[:-1] + "#", "yes", "and on"],  # beside a line that is near the earlier one
+        [*["la la la la"] * 10],  # repeats itself; the first four stay
+        ["new", long, "comes"],
+    ]
+    df = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {(r.doc_id, r.line): (r.first_doc_id, r.first_line) for r in lines.repeated_lines(df).collect()}
+    assert set(got) == {(1, 1), (1, 3), (1, 4), (1, 5), (3, 1), (3, 2), *((4, n) for n in range(4, 10)), (5, 1)}
+    assert (got[1, 3], got[3, 2], got[4, 9]) == ((0, 3), (0, 0), (4, 0))
+
+
 def test_packing_round_trip(docs):
     from tokenizers import Tokenizer
 
