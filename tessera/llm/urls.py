@@ -42,27 +42,31 @@ def propagate(seeds: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     ``seeds`` holds ``host, trust, distrust``, the shares at which the walks start again. A host passes its
     trust on in equal parts to the hosts it links to, and its distrust to those that link to it. Ends when a
     step moves at most ``tolerance`` of all weight. Returns ``host, trust, distrust``; a host without links
-    has what it was seeded with.
+    has what it was seeded with. ``trust_in`` and ``distrust_in`` are the parts that arrived over links,
+    ``trust_faded_in`` and ``distrust_faded_in`` the same damped once more for every link on the way.
     """
-    start = written(seeds, "seeds")
+    flows = ("trust", "distrust", "trust_faded", "distrust_faded")
+    parts = (*flows, *(f"{c}_in" for c in flows))
+    start = written(seeds.select("host", *[F.col(c.removesuffix("_faded")).alias(c) for c in flows]), "seeds")
     out = links.groupBy("source").agg(F.count("*").alias("outward"))
     into = links.groupBy("target").agg(F.count("*").alias("inward"))
     edges = written(links.join(out, "source").join(into, "target"), "edges")
+    passed = lambda c, among: [(F.col(c) / F.col(among) * damping).alias(c), (F.col(f"{c}_faded") / F.col(among) * damping**2).alias(f"{c}_faded")]
     score = start
     while True:
         last = score
         for _ in range(STEPS):
             last = score
-            down = edges.join(score, edges.source == score.host).select(F.col("target").alias("host"), (F.col("trust") / F.col("outward")).alias("trust"), F.lit(0.0).alias("distrust"))
-            up = edges.join(score, edges.target == score.host).select(F.col("source").alias("host"), F.lit(0.0).alias("trust"), (F.col("distrust") / F.col("inward")).alias("distrust"))
-            walked = down.unionByName(up).select("host", *[(F.col(c) * damping).alias(c) for c in ("trust", "distrust")])
-            again = start.select("host", *[(F.col(c) * (1 - damping)).alias(c) for c in ("trust", "distrust")])
-            score = walked.unionByName(again).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+            down = edges.join(score, edges.source == score.host).select(F.col("target").alias("host"), *passed("trust", "outward"))
+            up = edges.join(score, edges.target == score.host).select(F.col("source").alias("host"), *passed("distrust", "inward"))
+            walked = down.unionByName(up, allowMissingColumns=True).select("host", *flows, *[F.col(c).alias(f"{c}_in") for c in flows])
+            again = start.select("host", *[(F.col(c) * (1 - damping)).alias(c) for c in flows])
+            score = walked.unionByName(again, allowMissingColumns=True).groupBy("host").agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in parts])
         both = written(score.join(last.select("host", F.col("trust").alias("t"), F.col("distrust").alias("d")), "host"), "trust")
-        score = both.select("host", "trust", "distrust")
+        score = both.select("host", *parts)
         moved, held = both.agg(F.sum(F.abs(F.col("trust") - F.col("t")) + F.abs(F.col("distrust") - F.col("d"))), F.sum(F.col("trust") + F.col("distrust"))).first()
         if (moved or 0) <= tolerance * (held or 0):
-            return score.select("host", *[(F.col(c) / (1 - damping)).alias(c) for c in ("trust", "distrust")])
+            return score.select("host", *[(F.col(c) / (1 - damping)).alias(c) for c in parts])
 
 
 def judge(pages: DataFrame, rules: dict[str, str], threshold: float = 0.5) -> DataFrame:
@@ -70,8 +74,10 @@ def judge(pages: DataFrame, rules: dict[str, str], threshold: float = 0.5) -> Da
 
     ``rules`` maps ``host/path`` to ``allow`` or ``block``; the longest one that fits a url decides. Pages
     without a rule go by their host: hosts seed trust with the share of their pages that a rule allows and
-    distrust with the share that one blocks, both flow over the links between hosts, and a host is blocked
-    if its distrust exceeds its trust by more than ``threshold``.
+    distrust with the share that one blocks, and both flow over the links between hosts. The share of a host's
+    pages without a rule counts as distrusted or trusted by which of the two prevails among what arrives there,
+    fading with distance; how many hosts share it does not matter. A host is blocked if its distrust exceeds
+    its trust by more than ``threshold``.
     """
     host, path = host_and_path(F.col("url"))
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
@@ -79,6 +85,10 @@ def judge(pages: DataFrame, rules: dict[str, str], threshold: float = 0.5) -> Da
     judged = judged.withColumn("ruled", F.when(F.col("rule").isNotNull(), verdicts[F.col("rule")]))
     share = lambda v: F.avg(F.coalesce((F.col("ruled") == v).cast("double"), F.lit(0.0)))
     seeds = judged.groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
-    flow = propagate(seeds, host_links(pages)).select("host", (F.col("distrust") - F.col("trust")).alias("distrust"))
+    seeds = written(seeds, "shares")
+    arrived = F.col("trust_in") + F.col("distrust_in")
+    lean = F.when(arrived > 0, (F.col("distrust_faded_in") - F.col("trust_faded_in")) / arrived).otherwise(0.0)
+    flow = propagate(seeds, host_links(pages)).select("host", lean.alias("lean")).join(seeds, "host")
+    flow = flow.select("host", (F.col("distrust") - F.col("trust") + (1 - F.col("trust") - F.col("distrust")) * F.col("lean")).alias("distrust"))
     by_host = F.when(F.col("distrust") > threshold, F.lit("block")).otherwise(F.lit("allow"))
     return judged.join(flow, "host", "left").select("page_id", "host", "path", "rule", F.coalesce("ruled", by_host).alias("verdict"), "distrust")

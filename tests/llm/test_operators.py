@@ -180,11 +180,21 @@ def test_licences(spark):
 def test_urls(spark):
     rows = [(1, "http://good.org/a", "see bad.org"), (2, "http://near.org/x?y", "at bad.org and near.org"), (3, "https://BAD.org/", None), (4, None, None), (5, "no url", ""), (6, "x://alone.org", "")]
     df = spark.createDataFrame(rows, "page_id long, url string, html string")
-    got = {r.page_id: r for r in urls.judge(df, {"good.org/": "allow", "bad.org/": "block"}, threshold=0.3).collect()}
+    got = {r.page_id: r for r in urls.judge(df, {"good.org/": "allow", "bad.org/": "block"}).collect()}
     assert [got[i].verdict for i in range(1, 7)] == ["allow", "block", "block", "allow", "allow", "allow"]
     assert (got[2].host, got[2].path, got[3].host, got[4].host, got[6].path) == ("near.org", "/x", "bad.org", "", "")
 
 
+def test_distrust_does_not_shrink_with_the_number_of_linking_hosts(spark):
+    rows = [(0, "http://bad.org/", ""), (1, "http://good.org/", "see liked.org"), (2, "http://liked.org/", ""), (3, "http://part.org/x", ""), (4, "http://part.org/y", ""), (5, "http://part.org/z", "")]
+    rows += [(i, f"http://n{i}.org/", "at bad.org") for i in range(10, 30)]
+    rows += [(i, f"http://far{i}.org/", f"at {'n10' if i == 40 else f'far{i - 1}'}.org") for i in range(40, 45)]
+    rules = {"good.org/": "allow", "bad.org/": "block", "part.org/x": "block"}
+    got = {r.page_id: r for r in urls.judge(spark.createDataFrame(rows, "page_id long, url string, html string"), rules).collect()}
+    assert {i for i, r in got.items() if r.verdict == "block"} == {0, 3, *range(10, 30), 40, 41, 42}
+    assert [got[i].distrust for i in (2, 4, 10, 43)] == pytest.approx([-0.85, 1 / 3, 0.85, 0.85**5])
+
+
 @pytest.fixture(scope="module")
 def points(spark):
     r = np.random.default_rng(6)
