@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
 from tessera.llm import licenses, lines, mixing, packing, simhash, toxicity, urls, vectors
@@ -177,6 +178,17 @@ def test_licences(spark):
     assert len(licenses.signatures()) > 200
 
 
+def test_licence_keywords_occur_in_all_that_the_patterns_match():
+    for rule in licenses.signatures():
+
+        @settings(max_examples=30, database=None, deadline=None, derandomize=True)
+        @given(strategies.from_regex(rule["pattern"], fullmatch=True))
+        def holds(text):
+            assert rule["keyword"] in text
+
+        holds()
+
+
 def test_urls(spark):
     rows = [(1, "http://good.org/a", "see bad.org"), (2, "http://near.org/x?y", "at bad.org and near.org"), (3, "https://BAD.org/", None), (4, None, None), (5, "no url", ""), (6, "x://alone.org", "")]
     df = spark.createDataFrame(rows, "page_id long, url string, html string")
