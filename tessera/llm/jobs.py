@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import katz, licenses, lines, mixing, packing, simhash, toxicity, urls, vectors
+from tessera.llm import codes, katz, languages, licenses, lines, mixing, packing, simhash, toxicity, urls, vectors, whitening
 from tessera.sources.tables import read_table as table
 
 #: The tokenizer that packing counts in; the variable is expanded on each worker.
@@ -81,3 +81,22 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = packing.packed(table(spark, sf_dir, "documents"), TOKENIZER, window=2048, end_id=1)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them; ``und`` for texts without a letter."""
+    docs = table(spark, sf_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(True))
+    found = languages.identified(docs, languages.fit(docs.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.coalesce("nearest", F.lit("und")).alias("lang_pred"), F.col("cosine").alias("score"), "rejected")
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first four whitened components of every vector; deviations beyond 64 bits are null."""
+    points = whitening.whitened(table(spark, sf_dir, "embeddings"), components=4)
+    return points.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A code of 16 bytes for every vector, with the error it brings."""
+    return codes.compressed(table(spark, sf_dir, "embeddings"), parts=16, entries=64, rounds=2)
