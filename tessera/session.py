@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+#: Folders named by ``run_dir`` and not yet removed.
+_MADE: set[str] = set()
+
+
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "tessera") -> SparkSession:
     """A local session for development and tests (UI off, AQE on, UTC)."""
     return (
@@ -42,20 +45,24 @@ def shared_dir(spark: SparkSession) -> str:
         if not master.startswith("local") or master.startswith("local-cluster"):
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="tessera-")
-        spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
-    return f"{shared_dir(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"
+    _MADE.add(path)
+    return path
 
 
-def ensure_local_parent(path: str) -> None:
-    """Make the parent folder of a local path (no-op for URIs such as s3a://)."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(os.path.dirname(path.replace("file:", "")), exist_ok=True)
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``run_dir`` named in this process, once nothing reads it any more."""
+    if path not in _MADE:
+        raise ValueError(f"{path} was not made here")
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    _MADE.discard(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

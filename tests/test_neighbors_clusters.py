@@ -3,22 +3,39 @@ import math
 import duckdb
 import numpy as np
 import pandas as pd
+import pytest
 
-from tessera.operators.neighbors import knn_shares, vote_share
+from tessera.operators.neighbors import knn_shares
 from tessera.plans import forest_clusters as fc
 
 
-def test_vote_share_ties_and_exact_matches():
-    d = np.array([1.0, 2.0, 2.0, 3.0])
-    y = np.array([1, 0, 1, 1])
-    assert math.isclose(vote_share(d, y, 2, "uniform"), 0.75)
-    assert math.isclose(vote_share(d, y, 2, "distance"), (1 + 0.25) / 1.5)
-    z = np.array([0.0, 0.0, 1.0])
-    assert math.isclose(vote_share(z, np.array([1, 0, 1]), 3, "distance"), 0.5)
-    assert math.isclose(vote_share(z, np.array([1, 0, 1]), 1, "uniform"), 0.5)
-
-
-def test_knn_shares_match_brute_force(spark):
+def vote_share(dist, labels, k, weights):
+    """Share of class 1 among the k nearest of one query, from all its distances."""
+    order = np.argsort(dist, kind="stable")
+    d, y = dist[order], labels[order].astype(float)
+    last = d[min(k, len(d)) - 1]
+    places = np.where(d < last, 1.0, np.where(d == last, (min(k, len(d)) - (d < last).sum()) / (d == last).sum(), 0.0))
+    if weights == "distance":
+        exact = (d == 0) & (places > 0)
+        places = np.where(exact, places, 0.0) if exact.any() else places / np.where(d > 0, d, 1.0)
+    return (places * y).sum() / places.sum()
+
+
+def test_vote_share_ties_and_exact_matches(spark):
+    rows = [(1.0, 1, 0), (2.0, 0, 0), (-2.0, 1, 0), (3.0, 1, 0), (0.0, 1, 1), (0.0, 0, 1), (1.0, 1, 1)]
+    ref = spark.createDataFrame(rows, "a double, y int, part int")
+    queries = spark.createDataFrame([(0, 0.0, 0), (1, 0.0, 1), (2, 0.0, 2)], "qid long, a double, part int")
+    got = knn_shares(ref, queries, ["a"], "y", [1, 2, 3], ["euclidean"], ["uniform", "distance"], space="part").collect()
+    got = {(r.qid, r.k, r.weights): r.share for r in got}
+    assert math.isclose(got[0, 2, "uniform"], 0.75)
+    assert math.isclose(got[0, 2, "distance"], (1 + 0.25) / 1.5)
+    assert math.isclose(got[1, 3, "distance"], 0.5)
+    assert math.isclose(got[1, 1, "uniform"], 0.5)
+    assert {q for q, *_ in got} == {0, 1}  # nothing to vote in part 2
+
+
+@pytest.mark.parametrize("cell_rows, tile_rows", [(10_000, 10_000), (12, 4)])
+def test_knn_shares_match_brute_force(spark, cell_rows, tile_rows):
     rng = np.random.default_rng(5)
     # made-up points on a coarse grid so that many distances tie
     ref = rng.integers(0, 4, size=(300, 3)).astype(float)
@@ -27,7 +44,7 @@ def test_knn_shares_match_brute_force(spark):
     cols = ["a", "b", "c"]
     ref_df = spark.createDataFrame(pd.DataFrame(ref, columns=cols).assign(y=lab)).repartition(5)
     q_df = spark.createDataFrame(pd.DataFrame(qry, columns=cols).assign(qid=np.arange(40)))
-    got = knn_shares(ref_df, q_df, cols, "y", [1, 5, 9], ["euclidean", "manhattan"], ["uniform", "distance"], chunk=15)
+    got = knn_shares(ref_df, q_df, cols, "y", [1, 5, 9], ["euclidean", "manhattan"], ["uniform", "distance"], cell_rows=cell_rows, tile_rows=tile_rows)
     got = {(r.qid, r.metric, r.weights, r.k): r.share for r in got.collect()}
     assert len(got) == 40 * 2 * 2 * 3
     for i in range(40):
