@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,9 @@ from tessera.llm.shared import tiled, written
 #: Words of 64 bits in the bitmap that tells tasks which lines are wanted (2 MB, whatever the input).
 BITMAP_WORDS = 1 << 18
 
+#: Lines that a task remembers, to hand on each only once; then it starts afresh.
+REMEMBERED = 500_000
+
 
 def edits_within(a: bytes, b: bytes, most: int) -> bool:
     """Whether at most ``most`` insertions, deletions and replacements turn ``a`` into ``b``.
@@ -84,6 +88,17 @@ def line_key(line: bytes) -> int:
     return (xxh64_intdigest(line) >> 2) << 1
 
 
+def pieces(batches: Iterator[pa.RecordBatch], size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of about ``size`` bytes of text, so that what is derived from one stays small."""
+    for b in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(b.column(1)), 0).to_numpy(zero_copy_only=False).astype("i8"))
+        start = 0
+        while start < len(b):
+            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size, "right")))
+            yield b.slice(start, stop - start)
+            start = stop
+
+
 def _lines(part: pa.RecordBatch, least: int) -> Iterator[tuple[int, int, bytes]]:
     for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
         if doc_id is not None:
@@ -142,12 +157,12 @@ def matched_lines(docs: DataFrame, max_edits: int, min_bytes: int, task_rows: in
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in pieces(batches):
             columns = list(zip(*((d, n, line_key(x), len(x) < min_bytes) for d, n, x in _lines(b, 1)))) or [[], [], [], []]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.bool_()])], names=["doc_id", "line", "key", "short"])
 
     def spots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in pieces(batches):
             found = []
             for row in range(b.num_rows):
                 lines = list(_lines(b.slice(row, 1), 1))
@@ -160,8 +175,10 @@ def matched_lines(docs: DataFrame, max_edits: int, min_bytes: int, task_rows: in
 
         seen: set[int] = set()
         by_length: dict[int, list] = {}
-        for b in batches:
+        for b in pieces(batches):
             marks, keys = [], []
+            if len(seen) > REMEMBERED:
+                seen.clear()
             for _, _, line in _lines(b, min_bytes):
                 key = line_key(line)
                 if key not in seen:
@@ -199,8 +216,10 @@ def matched_lines(docs: DataFrame, max_edits: int, min_bytes: int, task_rows: in
 
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, seen = bitmap.tolist(), set()
-        for b in batches:
+        for b in pieces(batches):
             rows = []
+            if len(seen) > REMEMBERED:
+                seen.clear()
             for _, _, line in _lines(b, min_bytes):
                 half = line_key(line) >> 1
                 at = (half >> 10) % (64 * BITMAP_WORDS)
