@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +16,18 @@ from pyspark.sql import functions as F
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 PACKED = PIECES + ", sequence_id long, offset long"
 
-#: Words whose ids a Python worker remembers at once; then it starts afresh.
-REMEMBERED = 400_000
+#: Words whose ids a Python worker remembers. When there are as many, only those used again since stay known.
+REMEMBERED = 250_000
+
+#: How the tokenizer splits words of printable ASCII in lower case.
+PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+
+
+@cache
+def byte_letters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if it is visible, else the next free one from 256 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    return {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in visible)}
 
 
 class _WordIds(dict):
@@ -27,16 +39,33 @@ class _WordIds(dict):
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.before: dict[str, bytes] = {}
+
+    def of_model(self, word: str) -> bytes:
+        return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
+
+    def split(self, word: str) -> bytes:
+        """Ids of a new word. Only the model is asked where the tokenizer would do no more than lower the case and split."""
+        if word[-1] in ".," and word[:-1].isalpha():
+            return self[word[:-1]] + self[word[-1]]
+        if word.isalpha() and max(word) < "\u0180" and (low := word.lower()).isalpha():  # Latin letters that need no normalising
+            if low != word:
+                return self[low]
+            return self.of_model(word if word.isascii() else word.encode().decode("latin-1").translate(byte_letters()))
+        if word.isascii() and word.isprintable() and "<|" not in word:
+            parts = PARTS.findall(word.lower())
+            return self.of_model(word) if parts == [word] else b"".join([self[p] for p in parts])
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1] in ".," and word[:-1].isalpha():  # a lone mark after letters is a token of its own
-            ids = self[word[:-1]] + self[word[-1]]
-        elif word.isascii() and word.isalpha():  # needs none of the normaliser's or splitter's work but lower case
-            low = word.lower()
-            ids = self[low] if low != word else array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
-        else:
-            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        ids = self.before.get(word)
+        if ids is None:
+            ids = self.split(word)
         if len(word) <= 64:
+            if len(self) > REMEMBERED:
+                self.before = dict(self)
+                self.clear()
+                self[""] = b""
             self[word] = ids
         return ids
 
@@ -46,7 +75,7 @@ def _word_ids(path: str) -> _WordIds:
     import tokenizers
 
     path, kept = os.path.expandvars(path), tokenizers.__dict__.setdefault("_ids_by_word", {})
-    if path not in kept or len(kept[path]) > REMEMBERED:
+    if path not in kept:
         kept[path] = _WordIds(path)
     return kept[path]
 

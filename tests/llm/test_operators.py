@@ -138,6 +138,18 @@ def test_packing_round_trip(docs):
         assert np.frombuffer(ids[r.doc_id], "<u4").tolist() == [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1]
 
 
+def test_ids_of_words_equal_those_of_the_tokenizer(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "REMEMBERED", 20)
+    path = os.path.expandvars(TOKENIZER)
+    tokenizer, known, r = Tokenizer.from_file(path), packing._WordIds(path), random.Random(8)
+    words = ["It's", "'re'd", "x86_64", "a.b,c", "(1999)", "...", "Straße", "straße", "été", "Été", "ŉa", "ſs", "ĳssel", "e\u0301te", "ǆ", "жук", "naïve,", "<|endoftext|>", "a\tb", "\x00", "\x7f", "½", "no\u00a0break", "n" * 99]
+    words += ["".join(r.choices("abzAZ019.,'\"-éßñÉ", k=r.randrange(1, 9))) for _ in range(3000)]
+    for word in [*words, *words[:40]]:
+        assert np.frombuffer(known[word], "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
+
+
 def test_best_fit_takes_the_tightest_window():
     lengths = np.random.default_rng(1).integers(1, 101, 400)
     room = []
