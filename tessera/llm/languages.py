@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.shared import written
+from tessera.operators.relational import of_known_size
 
 #: Dimensions that trigrams are hashed to.
 BITS = 14
@@ -104,9 +105,12 @@ def fit(docs: DataFrame, sample_rows: int = 500, centroids: int = 8, seed: int =
         totals[trigram] = n
     weight = np.log((1 + totals[-1]) / (1 + totals[:-1])).astype("f4") + 1
 
-    place = F.xxhash64("doc_id", F.lit(seed))
-    by_chance = Window.partitionBy("lang").orderBy(place, "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("_n", F.row_number().over(by_chance)).filter(F.col("_n") <= sample_rows)
+    # Only texts that chance puts among about twice as many as are wanted are ranked, however common their language is.
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11)
+    sizes = of_known_size(known.groupBy("lang").agg(F.count(F.lit(1)).alias("_size")), "languages")
+    drawn = known.select("doc_id", "lang").join(sizes, "lang").filter(place * F.col("_size").cast("double") <= F.lit(2.0**53 * (2 * sample_rows + 50)))
+    ranks = drawn.withColumn("_n", F.row_number().over(Window.partitionBy("lang").orderBy(place, "doc_id")))
+    chosen = ranks.filter(F.col("_n") <= sample_rows)
     sample = known.join(written(chosen.select("doc_id").distinct(), "chosen"), "doc_id")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
