@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from tessera.operators.ordering import expand_occurrences
+from tessera.operators.quantiles import exact_quantiles
 
 
 def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
@@ -73,32 +74,23 @@ def sentinel_scan(df: DataFrame, sentinel: str = "?", cols: list[str] | None = N
     return _long_rows(wide, rows)
 
 
-def describe(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+def describe(df: DataFrame, cols: list[str] | None = None, probs: tuple[float, float, float] = (0.25, 0.5, 0.75)) -> DataFrame:
     """Count, mean, sample std, min, exact interpolated quartiles and max per numeric column."""
     cols = cols or numeric_columns(df)
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"_c{i}"),
-            F.avg(x).alias(f"_m{i}"),
-            F.stddev_samp(x).alias(f"_s{i}"),
-            F.min(x).alias(f"_lo{i}"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"_q{i}"),
-            F.max(x).alias(f"_hi{i}"),
-        ]
-    wide = df.agg(*aggs)
+    quartiles = exact_quantiles(df, cols, probs)
+    wide = df.agg(*[
+        f(F.col(c).cast("double")).alias(f"_{name}{i}")
+        for i, c in enumerate(cols) for name, f in (("n", F.count), ("mean", F.avg), ("std", F.stddev_samp), ("min", F.min), ("max", F.max))
+    ])
     rows = [
         F.struct(
             F.lit(c).alias("column_name"),
-            F.col(f"_c{i}").alias("count"),
-            F.col(f"_m{i}").alias("mean"),
-            F.when(F.col(f"_c{i}") >= 2, F.col(f"_s{i}")).alias("std"),
-            F.col(f"_lo{i}").alias("min"),
-            F.col(f"_q{i}")[0].alias("q25"),
-            F.col(f"_q{i}")[1].alias("q50"),
-            F.col(f"_q{i}")[2].alias("q75"),
-            F.col(f"_hi{i}").alias("max"),
+            F.col(f"_n{i}").alias("count"),
+            F.col(f"_mean{i}").alias("mean"),
+            F.when(F.col(f"_n{i}") >= 2, F.col(f"_std{i}")).alias("std"),
+            F.col(f"_min{i}").alias("min"),
+            *[F.lit(q).cast("double").alias(name) for q, name in zip(quartiles[c], ("q25", "q50", "q75"))],
+            F.col(f"_max{i}").alias("max"),
         )
         for i, c in enumerate(cols)
     ]

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,31 +23,58 @@ def safe_corr(x: Column, y: Column) -> Column:
     return F.try_divide(F.covar_pop(xx, yy), F.when(denom > 0, denom))
 
 
+PAIR = ("n", "mean_x", "mean_y", "xx", "yy", "xy", "low_x", "low_y", "high_x", "high_y")
+
+
+def _pair_moments(x: np.ndarray) -> np.ndarray:
+    """The ``PAIR`` figures of every two columns over the rows that have both, each as a matrix (xx, yy and xy
+    are sums of products of deviations from the mean). NaN marks a missing value."""
+    there = ~np.isnan(x)
+    seen = there.astype("f8")
+    shift = np.where(there, x, 0).sum(axis=0) / np.maximum(seen.sum(axis=0), 1)
+    z = np.where(there, x - shift, 0)
+    n, total, squares = seen.T @ seen, z.T @ seen, (z * z).T @ seen
+    mean = total / np.maximum(n, 1)
+    xx = np.maximum(squares - total * mean, 0)
+    low, high = (np.stack([f(np.where(there & there[:, [j]], x, end), axis=0, initial=end) for j in range(x.shape[1])], axis=1) for f, end in ((np.min, np.inf), (np.max, -np.inf)))
+    at = shift[:, None] + mean
+    return np.stack([n, at, at.T, xx, xx.T, z.T @ z - total * mean.T, low, low.T, high, high.T])
+
+
+def _joined_moments(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``PAIR`` figures of two sets of rows together."""
+    n = a[0] + b[0]
+    share = b[0] / np.maximum(n, 1)
+    dx, dy = b[1] - a[1], b[2] - a[2]
+    apart = a[0] * share
+    products = [a[3] + b[3] + apart * dx * dx, a[4] + b[4] + apart * dy * dy, a[5] + b[5] + apart * dx * dy]
+    return np.stack([n, a[1] + share * dx, a[2] + share * dy, *products, *np.minimum(a[6:8], b[6:8]), *np.maximum(a[8:], b[8:])])
+
+
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pairwise-complete Pearson r of every ordered pair (diagonal included), one scan."""
-    aggs = []
-    idx = {}
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if j < i:
-                continue
-            idx[(a, b)] = f"_r{i}_{j}"
-            aggs.append(safe_corr(F.col(a), F.col(b)).alias(f"_r{i}_{j}"))
-            aggs.append(F.count_if(F.col(a).isNotNull() & F.col(b).isNotNull()).alias(f"_n{i}_{j}"))
-    wide = df.agg(*aggs)
-    rows = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            key = (a, b) if j >= i else (b, a)
-            r = idx[key]
-            n = r.replace("_r", "_n")
-            rows.append(
-                F.struct(
-                    F.lit(a).alias("x"), F.lit(b).alias("y"), F.col(n).cast("long").alias("n"),
-                    F.when(F.col(n) >= 2, F.col(r)).alias("r"),
-                )
-            )
-    return wide.select(F.inline(F.array(*rows)))
+    """Pearson r of every ordered pair of columns (diagonal included) over the rows that have both, in one scan.
+
+    Each task multiplies its rows' value and presence matrices and hands on ten figures a pair. NaN counts
+    as missing. r is null below two rows or if either column is constant there.
+    """
+    values = df.select(*[F.col(c).cast("double").alias(str(i)) for i, c in enumerate(cols)])
+    nothing = df.sparkSession.range(1).select(*[F.lit(None).cast("double") for _ in cols])  # so that tables without rows have pairs, too
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        moments = _pair_moments(np.zeros((0, len(cols))))
+        for b in batches:
+            moments = _joined_moments(moments, _pair_moments(np.column_stack([c.to_numpy(zero_copy_only=False).astype("f8") for c in b.columns])))
+        x, y = np.indices(moments.shape[1:]).reshape(2, -1)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (x, y, *moments.reshape(len(PAIR), -1))], names=["x", "y", *PAIR])
+
+    def correlate(table: pa.Table) -> pa.Table:
+        x, y = (cols[table.column(c)[0].as_py()] for c in "xy")
+        n, _, _, xx, yy, xy, *ends = reduce(_joined_moments, np.column_stack([table.column(c).to_numpy() for c in PAIR]))
+        varies = n >= 2 and ends[0] < ends[2] and ends[1] < ends[3] and xx * yy > 0
+        return pa.table({"x": [x], "y": [y], "n": [int(n)], "r": pa.array([float(xy / np.sqrt(xx * yy)) if varies else None], pa.float64())})
+
+    parts = values.unionAll(nothing).mapInArrow(measure, "x long, y long, " + ", ".join(f"{c} double" for c in PAIR))
+    return parts.groupBy("x", "y").applyInArrow(correlate, "x string, y string, n long, r double")
 
 
 def spearman_against(df: DataFrame, y: str, xs: list[str]) -> DataFrame:
