@@ -38,7 +38,7 @@ def scan(docs: DataFrame, phrases: dict[str, str], rules: list[dict[str, str]] |
 
     A rule's regular expression runs only on texts that hold its keyword. A detection that lies within
     another gives way to it; of equal spans the rule with the higher priority stays, as it does of two
-    that overlap in part. ``phrases`` maps phrases of lower-case words to labels.
+    that overlap in part (one that has given way itself removes no other). ``phrases`` maps phrases of lower-case words to labels.
 
     Returns two tables that share ``row``. The first has one row per document: ``row, doc_id, n_words,
     n_base, first_word, last_word, base_labels``. The second has the detections: ``row, doc_id, label,
@@ -49,9 +49,9 @@ def scan(docs: DataFrame, phrases: dict[str, str], rules: list[dict[str, str]] |
     table = F.from_json(F.lit(json.dumps([r | {"priority": int(r["priority"])} for r in rules])), "array<struct<label string, priority int, keyword string, pattern string>>")
 
     def places(rule):
-        """Words before each match, counted from the match before it, and words in it."""
+        """Spaces before each match, counted from the match before it (which took one itself), and words in it."""
         parts = F.split("words", F.concat(F.lit(" (?="), rule["pattern"], F.lit(" )")))
-        inside = lambda part: spaces(F.call_function("regexp_extract", part, F.concat(F.lit("^(?:"), rule["pattern"], F.lit(") ")), F.lit(0)))
+        inside = lambda part: spaces(F.call_function("regexp_extract", F.concat(part, F.lit(" ")), F.concat(F.lit("^(?:"), rule["pattern"], F.lit(") ")), F.lit(0)))
         return F.transform(parts, lambda part: F.struct(spaces(part).alias("words"), inside(part).alias("inside")))
 
     phrase = " (?=(?:" + "|".join(phrases) + ") )"
@@ -73,16 +73,19 @@ def scan(docs: DataFrame, phrases: dict[str, str], rules: list[dict[str, str]] |
 
     rule = seen.select("row", "doc_id", F.posexplode("hits").alias("rule", "hit")).select("row", "doc_id", "rule", "hit.label", "hit.priority", F.posexplode("hit.places").alias("n", "place"))
     so_far = Window.partitionBy("row", "rule").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
-    spans = rule.withColumn("start_word", F.sum("place.words").over(so_far)).filter("n > 0").withColumn("end_word", F.col("start_word") + F.col("place.inside"))
+    spans = rule.withColumn("start_word", F.sum("place.words").over(so_far) + F.col("n") - 1).filter("n > 0").withColumn("end_word", F.col("start_word") + F.col("place.inside"))
     by_place = Window.partitionBy("row").orderBy("start_word", F.desc("end_word"), "priority", "rule")
     outer = F.max("end_word").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
     whole = spans.withColumn("outer", outer).filter("outer IS NULL OR end_word > outer")
-    before, after = (F.struct(*[f(c).over(by_place).alias(c) for c in ("start_word", "end_word", "priority")]) for f in (F.lag, F.lead))
+    # Runs of overlapping spans: in each, by priority, a span stays unless one that stays and ranks higher overlaps it.
+    apart = F.sum(F.when(F.col("start_word") >= F.col("outer"), 1).otherwise(0)).over(by_place.rowsBetween(Window.unboundedPreceding, 0))
+    span = F.struct("priority", "start_word", "end_word", "label")
+    beaten = lambda kept, x: F.exists(kept, lambda k: (k["priority"] < x["priority"]) & (k["start_word"] < x["end_word"]) & (x["start_word"] < k["end_word"]))
+    runs = whole.withColumn("run", apart).groupBy("row", "run").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list(span)).alias("spans"))
+    kept = F.aggregate("spans", F.slice("spans", 1, 0), lambda kept, x: F.when(beaten(kept, x), kept).otherwise(F.array_append(kept, x)))
     detections = (
-        whole.withColumn("before", before).withColumn("after", after)
-        .filter(~F.coalesce((F.col("before.end_word") > F.col("start_word")) & (F.col("before.priority") < F.col("priority")), F.lit(False)))
-        .filter(~F.coalesce((F.col("after.start_word") < F.col("end_word")) & (F.col("after.priority") < F.col("priority")), F.lit(False)))
-        .select("row", "doc_id", "label", "priority", "start_word", "end_word")
+        runs.select("row", "doc_id", F.explode(F.when(F.size("spans") > 1, kept).otherwise(F.col("spans"))).alias("span"))
+        .select("row", "doc_id", "span.label", "span.priority", "span.start_word", "span.end_word")
     )
     facts = seen.drop("hits").withColumns({c: F.when(F.col("n_base") > 0, F.col(c)) for c in ("first_word", "last_word")})
     return facts, detections

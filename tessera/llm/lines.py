@@ -279,9 +279,9 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_bytes: int = 40
     matched = written(matched_lines(docs, max_edits, min_bytes), "repeated")
     number = F.col("line").cast("int")
     known = F.collect_list(F.when(F.col("redundant") | (F.col("first_doc_id") < F.col("doc_id")), number))
-    gone = matched.groupBy("doc_id").agg(F.collect_list(F.when(F.col("redundant"), number)).alias("_gone"), known.alias("_known")).filter(F.size("_gone") > 0)
-    lines = F.split(F.col("text"), F.lit("\n"))
-    without = lambda c: F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(c)), lambda i: F.get(F.col("_lines"), i))
-    cut = docs.join(gone, "doc_id", "left").withColumn("_lines", F.when(F.col("_gone").isNotNull(), lines))
-    own = F.exists(without("_known"), lambda x: x.rlike(r"\S"))
-    return cut.filter(F.col("_gone").isNull() | own).withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(without("_gone"), "\n"))).select(*docs.columns)
+    gone = matched.groupBy("doc_id").agg(F.collect_list(F.when(F.col("redundant"), number)).alias("gone"), known.alias("known")).filter(F.size("gone") > 0)
+    cut = docs.select("doc_id", F.struct("*").alias("doc")).join(gone, "doc_id", "left").withColumn("lines", F.when(F.col("gone").isNotNull(), F.split("doc.text", F.lit("\n"))))
+    without = lambda c: F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col(c)), lambda i: F.get(F.col("lines"), i))
+    own = F.exists(without("known"), lambda x: x.rlike(r"\S"))
+    text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(F.array_join(without("gone"), "\n"))
+    return cut.filter(F.col("gone").isNull() | own).select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])

@@ -27,6 +27,12 @@ def matrix(column: pa.ChunkedArray) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
+def quantised(column: pa.ChunkedArray, scale: float) -> np.ndarray:
+    """Components as floor(scale * x); those beyond 2^62 count as 2^62."""
+    with np.errstate(over="ignore"):
+        return np.clip(np.floor(matrix(column) * scale), -(2.0**62), 2.0**62).astype("i8")
+
+
 class BitSlicedIndex:
     """Whole-number attributes of many rows, each kept as one bitmap for every binary digit."""
 
@@ -52,7 +58,7 @@ class BitSlicedIndex:
         """
         top = (1 << self.digits) - 1
         size = np.abs(weights)
-        constant = int(weights @ self.low) - int(size[weights < 0].sum()) * top
+        constant = sum(w * (low + top if w < 0 else low) for w, low in zip(weights.tolist(), self.low.tolist()))
         flip = np.where(weights < 0, ~np.uint64(0), np.uint64(0))[:, None]
         signed = self.slices ^ flip
         places: list[list[np.ndarray]] = [[] for _ in range(self.digits + int(size.max()).bit_length() + int(size.astype(bool).sum()).bit_length() + 1)]
@@ -109,15 +115,14 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256
     Both tables hold ``vec_id`` and ``embedding``; a component x counts as floor(scale * x). Rows are dealt
     into tiles with a bit-sliced index each, queries into blocks, and every block meets every tile in one
     task, which hands on k rows a query. A query is not compared with rows of its own vec_id, and vectors
-    only with those of equal length. Vectors that are null, empty, hold null or non-finite components, or
-    components beyond 2^22 after scaling (their products would not fit 64 bits) take no part.
+    only with those of equal length. Vectors that are null, empty, or hold null or non-finite components
+    take no part. Scores beyond 64 bits are given as the nearest number that fits.
 
     Returns ``query_id, rank, vec_id, score``; ties go to the smaller vec_id.
     """
     def usable(df: DataFrame) -> DataFrame:
         whole = df.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-        small = F.forall("embedding", lambda x: F.abs(x * scale) < 2**22)
-        return whole.filter(sound("embedding") & small & F.col("vec_id").isNotNull()).withColumn("length", F.size("embedding"))
+        return whole.filter(sound("embedding") & F.col("vec_id").isNotNull()).withColumn("length", F.size("embedding"))
 
     rows, asked = usable(vectors), usable(queries)
     row_tiles, query_tiles = rows.count() // tile_rows + 1, asked.count() // tile_queries + 1
@@ -129,9 +134,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256
         found: list[tuple[int, int, int]] = []
         if len(left) and len(right):
             left = left.sort_by("vec_id")
-            ids, values = left.column("vec_id").to_numpy(), np.floor(matrix(left.column("embedding")) * scale).astype("i8")
+            ids, values = left.column("vec_id").to_numpy(), quantised(left.column("embedding"), scale)
             index = BitSlicedIndex(values)
-            for query, weights in zip(right.column("vec_id").to_pylist(), np.floor(matrix(right.column("embedding")) * scale).astype("i8")):
+            for query, weights in zip(right.column("vec_id").to_pylist(), quantised(right.column("embedding"), scale)):
                 if weights.any():
                     total, constant = index.weighted_sum(weights)
                 else:
@@ -139,7 +144,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256
                 own = np.arange(*np.searchsorted(ids, [query, query + 1]))
                 for row in index.largest(total, k, own).tolist():
                     score = sum((int(d[row >> 6]) >> (row & 63) & 1) << p for p, d in enumerate(total))
-                    found.append((query, int(ids[row]), score + constant))
+                    found.append((query, int(ids[row]), max(-(2**63), min(score + constant, 2**63 - 1))))
         columns = list(zip(*found)) or [[], [], []]
         return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "vec_id", "score"), columns)})
 
@@ -175,23 +180,24 @@ def near_duplicate_vectors(
 
     Returns one row per vector: ``vec_id, n_links`` (other vectors linked directly, copies included),
     ``component_id`` (smallest vec_id reachable) and ``kept``. Vectors without a label, null, zero, or with
-    null or non-finite components link with nothing.
+    null or non-finite components link with nothing, and vectors of different lengths not with each other.
     """
     base = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").alias("label"), F.col("embedding").cast("array<double>").alias("embedding"))
-    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
+    peak = F.array_max(F.transform("embedding", F.abs))  # divided by it first, squares neither vanish nor overflow
+    length = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda s, x: s + x * x))
     usable = base.filter(sound("embedding") & F.col("label").isNotNull() & F.exists("embedding", lambda x: x != 0))
     distinct = written(
-        usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")).withColumn("unit", F.transform("embedding", lambda x: x / length)),
+        usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumn("scaled", F.transform("embedding", lambda x: x / peak)).withColumn("unit", F.transform("scaled", lambda x: x / length)).drop("scaled"),
         "vectors",
     )
     alone = F.lit(0).cast("long").alias("n_links")
-    n = distinct.count()
+    n, width = distinct.agg(F.count("*"), F.max(F.size("unit"))).first()
     if not n:
         return base.select("vec_id", alone, F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    sizes = [r[0] for r in distinct.select(F.size("unit")).distinct().limit(2).collect()]
-    if len(sizes) > 1:
-        raise ValueError("all vectors must have the same length")
-    centres = cell_centres(distinct, min(max_cells, math.ceil(n / cell_rows)), sample_rows)
+    padded = F.concat("unit", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("unit")))
+    rows = distinct.select("label", F.size("unit").alias("size"), "first_id", "copies", padded.alias("unit"))
+    centres = cell_centres(rows, min(max_cells, math.ceil(n / cell_rows)), sample_rows)
     between = np.maximum(0, 2 - 2 * centres @ centres.T)
     slope = math.sqrt(1 - threshold**2) / threshold * reach
 
@@ -210,13 +216,12 @@ def near_duplicate_vectors(
             out = b.take(pa.array(row))
             yield pa.RecordBatch.from_arrays([*out.columns, pa.array(cell.astype("i4")), pa.array(own)], names=[*out.schema.names, "cell", "member"])
 
-    rows = distinct.select("label", "first_id", "copies", "unit")
     kind = dict(distinct.dtypes)["label"]
-    guests = written(rows.mapInArrow(visit, f"label {kind}, first_id long, copies long, unit array<double>, cell int, member boolean"), "cells")
-    tiles = guests.groupBy("label", "cell").agg(
+    guests = written(rows.mapInArrow(visit, f"label {kind}, size int, first_id long, copies long, unit array<double>, cell int, member boolean"), "cells")
+    tiles = guests.groupBy("label", "size", "cell").agg(
         F.ceil(F.sum(F.col("member").cast("int")) / tile_rows).cast("int").alias("member_tiles"), F.ceil(F.count("*") / tile_rows).cast("int").alias("guest_tiles")
     ).filter("member_tiles > 0")
-    cells = guests.join(tiles, ["label", "cell"])
+    cells = guests.join(tiles, ["label", "size", "cell"])
 
     def deal(df: DataFrame, own: str, other: str) -> DataFrame:
         return df.withColumn(own, F.pmod(F.xxhash64("first_id"), F.col(own + "s")).cast("int")).withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other + "s") - 1)))
@@ -238,7 +243,7 @@ def near_duplicate_vectors(
         seen = np.flatnonzero(linked)
         return pa.table({"first_id": guest[seen], "linked": linked[seen], "root": nodes[sets.root[number[len(ids) + seen]]]})
 
-    keys = ["label", "cell", "member_tile", "guest_tile"]
+    keys = ["label", "size", "cell", "member_tile", "guest_tile"]
     found = written(
         deal(cells.filter("member").toDF(*cells.columns), "member_tile", "guest_tile").groupBy(*keys)
         .cogroup(deal(cells, "guest_tile", "member_tile").groupBy(*keys))

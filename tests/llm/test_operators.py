@@ -108,6 +108,13 @@ def test_documents_of_short_lines_outlive_a_shared_header(spark):
     assert kept == {1: rows[0][1], 2: "a verse of\nits own\nold rhyme", 5: "twice\ntwice"}
 
 
+def test_line_removal_keeps_other_columns(spark):
+    names = ["gone", "known", "lines", "_gone", "doc", "line", "key"]
+    df = spark.createDataFrame([(i, prose(1, 9) + f"\n{i}", *range(len(names))) for i in range(2)], "doc_id long, text string, " + ", ".join(f"{n} int" for n in names))
+    got = lines.drop_repeated_lines(df)
+    assert got.columns == df.columns and sorted(map(tuple, got.collect())) == [(0, prose(1, 9) + "\n0", *range(len(names))), (1, "1", *range(len(names)))]
+
+
 def test_short_lines_go_with_the_passage_they_repeat(spark):
     verse = ["roses by the gate", "", "the gate is shut", "no one", "comes"]
     long = prose(3, 9)
@@ -190,6 +197,29 @@ def test_licences(spark):
     assert len(licenses.signatures()) > 200
 
 
+def test_overlapping_signatures_equal_brute_force(spark):
+    r = np.random.default_rng(8)
+    phrases = ["a b", "b c", "c d e", "d e", "e f a", "f a b c", "c d", "b a", "a c e"]
+    rules = [{"label": f"l{i}", "priority": str(p), "keyword": f" {t} ", "pattern": t} for i, (t, p) in enumerate(zip(phrases, [3, 1, 2, 1, 2, 4, 5, 2, 1]))]
+    texts = ["a b c d e f a b c", *[" ".join(r.choice(list("abcdef"), 40)) for _ in range(40)], *["abcdef"[i:] + "abcdef" * 3 for i in range(6)]]
+    texts = [" ".join(t.replace(" ", "")) for t in texts]
+    want = set()
+    for row, text in enumerate(texts):
+        words = text.split()
+        spans = []
+        for i, rule in enumerate(rules):
+            own = rule["pattern"].split()
+            spans += [(int(rule["priority"]), n, n + len(own), i) for n in range(len(words)) if words[n : n + len(own)] == own]
+        whole = [x for x in spans if not any(y != x and y[1] <= x[1] and x[2] <= y[2] for y in spans)]
+        kept = []
+        for x in sorted(whole):
+            if not any(k[0] < x[0] and k[1] < x[2] and x[1] < k[2] for k in kept):
+                kept.append(x)
+        want |= {(row, f"l{i}", start, end) for _, start, end, i in kept}
+    _, found = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), {"x y": "x"}, rules)
+    assert {(x.doc_id, x.label, x.start_word, x.end_word) for x in found.collect()} == want
+
+
 def test_licence_keywords_occur_in_all_that_the_patterns_match():
     for rule in licenses.signatures():
 
@@ -241,6 +271,21 @@ def test_top_k_is_exact(points):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_top_k_of_large_components(spark):
+    rows = {1: [1e5, -3e6], 2: [2e8, 1.0], 3: [-0.5, 4e7], 4: [1.0, 1.0], 5: [1e300, 0.0], 6: [-1e300, 0.0]}
+    df = spark.createDataFrame(list(rows.items()), "vec_id long, embedding array<double>")
+    whole = {i: [max(-(2**62), min(math.floor(256 * x), 2**62)) for x in v] for i, v in rows.items()}
+    score = lambda a, b: max(-(2**63), min(sum(x * y for x, y in zip(whole[a], whole[b])), 2**63 - 1))
+    got = {(r.query_id, r.vec_id): r.score for r in vectors.top_k(df, df).collect()}
+    assert got == {(a, b): score(a, b) for a in rows for b in rows if a != b}
+
+
+def test_links_of_tiny_huge_and_unequal_vectors(spark):
+    rows = [(1, [1e-200, 1e-200]), (2, [1e200, 1e200]), (3, [1.0, 1.01]), (4, [1.0, 1.0, 0.0]), (5, [2.0, 2.0, 0.1]), (6, [1.0]), (7, []), (8, [5e-324, 0.0])]
+    got = vectors.near_duplicate_vectors(spark.createDataFrame([(*r, "x") for r in rows], "vec_id long, embedding array<double>, label string")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (1, 4), 5: (1, 4), 6: (0, 6), 7: (0, 7), 8: (0, 8)}
+
+
 def test_vector_links_are_complete(points):
     x, df = points
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
