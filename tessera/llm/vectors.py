@@ -21,6 +21,14 @@ def sound(vector) -> F.Column:
     return F.coalesce(finite & (F.size(vector) > 0), F.lit(False))
 
 
+def unit_vector(vector) -> F.Column:
+    """A vector of length 1 in the same direction. Components are divided by the largest one first, so that squares
+    neither vanish nor overflow. Both divisors are lambda arguments, which Spark computes once a vector."""
+    divided = lambda v, by: F.transform(F.array(by), lambda d: F.transform(v, lambda x: x / d))
+    scaled = divided(vector, F.array_max(F.transform(vector, F.abs)))
+    return F.transform(scaled, lambda v: divided(v, F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x)))[0])[0]
+
+
 def matrix(column: pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as a matrix of doubles."""
     flat = column.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype("f8")
@@ -183,12 +191,9 @@ def near_duplicate_vectors(
     null or non-finite components link with nothing, and vectors of different lengths not with each other.
     """
     base = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").alias("label"), F.col("embedding").cast("array<double>").alias("embedding"))
-    peak = F.array_max(F.transform("embedding", F.abs))  # divided by it first, squares neither vanish nor overflow
-    length = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda s, x: s + x * x))
     usable = base.filter(sound("embedding") & F.col("label").isNotNull() & F.exists("embedding", lambda x: x != 0))
     distinct = written(
-        usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-        .withColumn("scaled", F.transform("embedding", lambda x: x / peak)).withColumn("unit", F.transform("scaled", lambda x: x / length)).drop("scaled"),
+        usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")).withColumn("unit", unit_vector("embedding")),
         "vectors",
     )
     alone = F.lit(0).cast("long").alias("n_links")
