@@ -1,3 +1,5 @@
+import datetime
+import decimal
 import os
 import tempfile
 
@@ -70,3 +72,22 @@ def test_bike_stream_ignores_repeats(spark):
     got = {(r.station_id, str(r.date)): (r.n_hours, r.total_cnt, r.max_cnt, round(r.mean_t1, 6))
            for r in jobs.daily_result(spark, run.table).collect()}
     assert got == {(1, "2016-05-01"): (3, 13, 7, round(28.0 / 3, 6)), (2, "2016-05-02"): (1, 4, 4, 8.0)}
+
+
+def _one_file_per_row(spark, rows, schema):
+    """A source folder with a file for each of the made-up rows, and fresh folders for a run."""
+    work = tempfile.mkdtemp(prefix="small-files-")
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(os.path.join(work, f"s{i}"))
+        _move_files(os.path.join(work, f"s{i}"), source, str(i))
+    return source, jobs.StreamRun(os.path.join(work, "checkpoint"), os.path.join(work, "table"))
+
+
+def test_small_ledger_files_share_a_batch(spark):
+    day = datetime.date(2021, 5, 18)
+    source, run = _one_file_per_row(spark, [(i, i + 1, decimal.Decimal(10), day) for i in range(3)], jobs.LEDGER_SCHEMA)
+    jobs.balance_stream(spark, source, run)
+    assert finished_versions(spark, run.table) == [0]
+    assert {r.account_id: int(r.net_balance) for r in jobs.balance_result(spark, run.table).collect()} == {0: -10, 1: 0, 2: 0, 3: 10}
