@@ -91,3 +91,11 @@ def test_small_ledger_files_share_a_batch(spark):
     jobs.balance_stream(spark, source, run)
     assert finished_versions(spark, run.table) == [0]
     assert {r.account_id: int(r.net_balance) for r in jobs.balance_result(spark, run.table).collect()} == {0: -10, 1: 0, 2: 0, 3: 10}
+
+
+def test_small_bike_files_share_a_batch(spark):
+    hours = [(1, f"2016-05-01 {h:02}:00:00", h, 10.0, 9.0, 50.0, 3.0, 1, 0, 1, 1) for h in (3, 4, 4)]
+    source, run = _one_file_per_row(spark, hours, jobs.BIKE_SCHEMA)
+    jobs.daily_stream(spark, source, run)
+    assert finished_versions(spark, run.table) == [0]
+    assert [(r.n_hours, r.total_cnt) for r in jobs.daily_result(spark, run.table).collect()] == [(2, 7)]
