@@ -99,3 +99,10 @@ def test_small_bike_files_share_a_batch(spark):
     jobs.daily_stream(spark, source, run)
     assert finished_versions(spark, run.table) == [0]
     assert [(r.n_hours, r.total_cnt) for r in jobs.daily_result(spark, run.table).collect()] == [(2, 7)]
+
+
+def test_small_advert_files_share_a_batch(spark):
+    source, run = _one_file_per_row(spark, [(1, "A", "Order"), (2, "A", "Left"), (3, "B", "Left")], jobs.ACTIONS_SCHEMA)
+    jobs.conversion_stream(spark, source, run)
+    assert finished_versions(spark, run.table) == [0]
+    assert [tuple(r) for r in jobs.conversion_result(spark, run.table).collect()] == [("A", 2, 1, 0.5)]
