@@ -42,6 +42,7 @@ def test_tree_leaf_profile(spark, sf001):
     rows = forest_models.tree_leaf_profile(spark, sf001).collect()
     train, _, _, _ = forest_models._assembled(spark, sf001, forest_models.SEED)
     assert sum(r.n for r in rows) == train.count()
+    assert train.rdd.getNumPartitions() == 1
     assert len({r.leaf for r in rows}) <= 32
     assert all(r.n > 0 for r in rows)
 
