@@ -1,11 +1,12 @@
 import math
+import tracemalloc
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pytest
 
-from tessera.operators.neighbors import knn_shares
+from tessera.operators.neighbors import distances, knn_shares
 from tessera.plans import forest_clusters as fc
 
 
@@ -116,3 +117,15 @@ def test_hierarchical_assign_labels_every_plot(spark, sf0001):
     assert {r.cluster for r in rows} == set(range(7))
     merges = fc.hierarchical_linkage(spark, sf0001).collect()
     assert [m.clusters_after for m in merges] == sorted((m.clusters_after for m in merges), reverse=True)
+
+
+def test_distances_take_little_memory():
+    rng = np.random.default_rng(0)
+    q, x = rng.normal(size=(200, 13)), rng.normal(size=(1_000, 13))
+    for metric, order in (("manhattan", 1), ("euclidean", 2)):
+        tracemalloc.start()
+        found = distances(q, x, metric)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert np.allclose(found, np.linalg.norm(q[:, None] - x, ord=order, axis=2))
+        assert peak < 4 * found.nbytes
