@@ -90,6 +90,11 @@ def test_hopkins_is_stable_across_seeds(spark, sf001):
     assert abs(h1.h - h2.h) <= 0.05
 
 
+def test_silhouettes_are_computed_once_for_labels_and_total(spark, sf0001):
+    plan = fc.silhouette_score(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("+- == Initial Plan ==")[0].count("MapInPandas") == 1
+
+
 def test_kmeans_and_elbow(spark, sf0001):
     seg = fc.kmeans_segments(spark, sf0001).collect()
     assert sum(r.n for r in seg) == 900
