@@ -95,6 +95,13 @@ def test_silhouettes_are_computed_once_for_labels_and_total(spark, sf0001):
     assert plan.split("+- == Initial Plan ==")[0].count("MapInPandas") == 1
 
 
+def test_kmeans_steps_read_only_vectors(spark, sf0001, monkeypatch):
+    read, fit = [], fc.fit_kmeans
+    monkeypatch.setattr(fc, "fit_kmeans", lambda points, *more: read.append(points.columns) or fit(points, *more))
+    fc.kmeans_segments(spark, sf0001)
+    assert read == [["features"]]
+
+
 def test_kmeans_and_elbow(spark, sf0001):
     seg = fc.kmeans_segments(spark, sf0001).collect()
     assert sum(r.n for r in seg) == 900
