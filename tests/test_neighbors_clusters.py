@@ -5,7 +5,10 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 
+from tessera.operators.kmeans import kmeans
 from tessera.operators.neighbors import distances, knn_shares
 from tessera.plans import forest_clusters as fc
 
@@ -112,6 +115,32 @@ def test_kmeans_and_elbow(spark, sf0001):
     assert curve[0].drop is None and all(r.wcss > 0 for r in curve)
 
 
+def test_shared_passes_find_the_clusters_of_single_fits(spark):
+    at = np.random.default_rng(3).normal(size=(600, 3)).tolist()
+    points = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(spark.createDataFrame(at, "a double, b double, c double"))
+    starts = [(2, 1), (5, 1), (5, 2)]
+    for (k, seed), found in zip(starts, kmeans(points, starts)):
+        alone = KMeans(k=k, seed=seed, maxIter=100, tol=1e-6).fit(points)
+        assert np.allclose(found.centers, alone.clusterCenters())
+        assert math.isclose(found.cost, alone.summary.trainingCost, rel_tol=1e-9)
+        numbers = points.select(found.nearest(["a", "b", "c"]).alias("n")).toPandas()["n"]
+        assert list(numbers) == list(alone.transform(points).toPandas()["prediction"])
+
+
+def test_as_many_clusters_as_distinct_points(spark):
+    rows = spark.createDataFrame([(0.0,), (0.0,), (4.0,)], "a double")
+    (found,) = kmeans(VectorAssembler(inputCols=["a"], outputCol="features").transform(rows), [(5, 1)])
+    assert sorted(found.centers.ravel()) == [0.0, 4.0] and found.cost == 0.0
+
+
+@pytest.mark.parametrize("job", ["elbow_curve"])
+def test_all_numbers_of_clusters_are_fitted_together(spark, sf0001, monkeypatch, job):
+    plan, asked = fc, []
+    monkeypatch.setattr(plan, "kmeans", lambda points, starts: asked.append(len(starts)) or kmeans(points, starts))
+    getattr(plan, job)(spark, sf0001)
+    assert len(asked) == 1 and asked[0] >= 8
+
+
 def test_ward_tree_on_two_groups():
     # made-up weighted points in two far-apart groups
     pts = np.array([[0.0, 0.0], [0.1, 0.0], [0.0, 0.2], [10.0, 10.0], [10.2, 10.1]])
