@@ -10,6 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 
 from tessera.operators.kmeans import kmeans
 from tessera.operators.neighbors import distances, knn_shares
+from tessera.plans import countries
 from tessera.plans import forest_clusters as fc
 
 
@@ -133,9 +134,9 @@ def test_as_many_clusters_as_distinct_points(spark):
     assert sorted(found.centers.ravel()) == [0.0, 4.0] and found.cost == 0.0
 
 
-@pytest.mark.parametrize("job", ["elbow_curve"])
+@pytest.mark.parametrize("job", ["elbow_curve", "country_cluster_choice"])
 def test_all_numbers_of_clusters_are_fitted_together(spark, sf0001, monkeypatch, job):
-    plan, asked = fc, []
+    plan, asked = fc if job == "elbow_curve" else countries, []
     monkeypatch.setattr(plan, "kmeans", lambda points, starts: asked.append(len(starts)) or kmeans(points, starts))
     getattr(plan, job)(spark, sf0001)
     assert len(asked) == 1 and asked[0] >= 8
