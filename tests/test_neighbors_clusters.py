@@ -142,6 +142,13 @@ def test_all_numbers_of_clusters_are_fitted_together(spark, sf0001, monkeypatch,
     assert len(asked) == 1 and asked[0] >= 8
 
 
+def test_micro_clusters_are_fitted_on_points_that_are_not_cached(spark, sf0001, monkeypatch):
+    cached, fit = [], fc.fit_kmeans
+    monkeypatch.setattr(fc, "fit_kmeans", lambda points, *more: cached.append(points.is_cached) or fit(points, *more))
+    fc.hierarchical_linkage(spark, sf0001)
+    assert cached == [False]
+
+
 def test_ward_tree_on_two_groups():
     # made-up weighted points in two far-apart groups
     pts = np.array([[0.0, 0.0], [0.1, 0.0], [0.0, 0.2], [10.0, 10.0], [10.2, 10.1]])
