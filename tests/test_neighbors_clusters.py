@@ -9,7 +9,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 
 from tessera.operators.kmeans import kmeans
-from tessera.operators.neighbors import distances, knn_shares
+from tessera.operators.neighbors import _met, distances, knn_shares
 from tessera.plans import countries
 from tessera.plans import forest_clusters as fc
 
@@ -61,6 +61,13 @@ def test_knn_shares_match_brute_force(spark, cell_rows, tile_rows):
                     assert math.isclose(got[(i, metric, w, k)], vote_share(d, lab, k, w), abs_tol=1e-12)
 
 
+def test_visits_hand_on_only_rows_within_their_bound(spark):
+    points = spark.createDataFrame([(0, "euclidean", 0, [float(i)], 1, 0) for i in range(9)], "space long, metric string, cell int, x array<double>, n long, n1 long")
+    visits = spark.createDataFrame([(1, 0, "euclidean", 0, [0.0], 2.0), (2, 0, "euclidean", 0, [0.0], math.inf)], "qid long, space long, metric string, cell int, x array<double>, bound double")
+    found = [(r.qid, r.dist) for r in _met(points, visits, 5, 100).collect()]
+    assert sorted(found) == [(1, 0.0), (1, 1.0), (1, 2.0), *[(2, float(i)) for i in range(5)]]
+
+
 def test_silhouette_exact_on_small_table(spark, sf0001):
     got = {r.label: (r.n, r.mean_s) for r in fc.silhouette_score(spark, sf0001).collect()}
     df = duckdb.sql(f"SELECT * FROM read_parquet('{sf0001}/forest_plots.parquet')").df()
