spearman_correlation: compute the de-duplicated rows once

Symptom: the query shuffled 127 MB for 680,000 bike rows, far more than the table itself holds.
Evidence: every value range, rank table and join removed the repeated rows anew, and rows were shuffled for joins with rank tables of 2,000 values.
Fix: the de-duplicated rows are written once and read back by column; rank tables are written too, so Spark knows their size when it plans the joins.
Effect: at 1 GB of input CPU 506 -> 289 s, shuffle 1.47 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.19 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 1482 -> 531 s, shuffle 8.78 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.14 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 491 -> 279 s, shuffle 1.47 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.19 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.distributions import t_two_sided_p
 from tessera.operators.ordering import average_ranks
+from tessera.operators.relational import of_known_size
 
 
 def safe_corr(x: Column, y: Column) -> Column:
@@ -81,11 +82,12 @@ def spearman_against(df: DataFrame, y: str, xs: list[str]) -> DataFrame:
     """Pearson and Spearman (average-rank) correlation of ``y`` with each of ``xs``.
 
     Ranks come from distinct-value tables with bucketed running counts, then are
-    joined back to the rows; no single-task global sort."""
+    joined back to the rows; no single-task global sort. ``df`` is computed once and
+    kept, as every column is read several times."""
     cols = [y] + xs
-    ranked = df.select(*cols)
+    ranked = rows = of_known_size(df.select(*cols), "measures")
     for c in cols:
-        rk = average_ranks(df, c, f"_rk_{c}")
+        rk = of_known_size(average_ranks(rows, c, f"_rk_{c}"), "ranks")
         ranked = ranked.join(rk, c, "left")
     aggs = []
     for i, x in enumerate(xs):

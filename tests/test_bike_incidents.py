@@ -51,6 +51,30 @@ def test_spearman_golden(spark):
     assert abs(r.pearson - 0.758640) < 1e-6 and abs(r.spearman - 0.975758) < 1e-6
 
 
+def test_spearman_computes_its_input_once(spark):
+    from tessera.operators.stats import spearman_against
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for b in batches:
+            seen.add(b.num_rows)
+            yield b
+
+    df = spark.range(100).selectExpr("id % 7 AS x", "id % 5 AS z", "id AS y").mapInArrow(count, "x long, z long, y long")
+    assert spearman_against(df, "y", ["x", "z"]).count() == 2
+    assert seen.value == 100
+
+
+def test_spearman_leaves_out_nulls(spark):
+    from tessera.operators.stats import spearman_against
+    rows = [(1, 10, 5, None), (2, 30, 5, None), (2, 20, 5, None), (None, 40, 5, None), (4, None, 5, None), (None, None, None, None)]
+    df = spark.createDataFrame(rows, "x int, y int, same int, nothing int")
+    got = {r.x: (r.n, r.pearson, r.spearman) for r in spearman_against(df, "y", ["x", "same", "nothing"]).collect()}
+    assert got["x"] == (3, pytest.approx(3**0.5 / 2), pytest.approx(3**0.5 / 2))
+    assert got["same"] == (4, None, None) and got["nothing"] == (0, None, None)
+    assert {tuple(r)[1:] for r in spearman_against(df.limit(0), "y", ["x", "same"]).collect()} == {(0, None, None)}
+
+
 def test_spearman_ties_match_duckdb(spark, odd):
     got = {r.x: r.spearman for r in bike.spearman_correlation(spark, odd).collect()}
     con = duck(odd)
