op10_vector_near_duplicates: vectors meet their groups by a hash first

Symptom: a third of the query's JVM time went into the last join, which gives every vector the group of its copies.
Evidence: both sides of the sort-merge join were sorted by label and then by whole vectors, number by number; vectors without any near copy took part on both sides.
Fix: the key starts with a hash of the vector, so whole vectors are hardly ever compared in sorting but still decide a match; groups of one vector without links are left out, as such a vector keeps its own id anyway.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 358 -> 353 s, shuffle 0.60 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.18 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1945 -> 1128 s, shuffle 33.80 -> 9.98 GB, spill 0.00 -> 0.00 GB, read 6.42 -> 4.73 GB, longest task 42 -> 20 s, peak JVM execution memory of a task 1812 -> 139 MB; with hot keys, at 0.6 GB of input CPU 379 -> 330 s, shuffle 0.48 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.00 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -258,8 +258,10 @@ def near_duplicate_vectors(
     linked = found.groupBy("first_id").agg(F.sum("linked").alias("linked"))
     reached = components(found.select(F.col("first_id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "first_id")
     groups = distinct.select("label", "embedding", "first_id", "copies").join(linked, "first_id", "left").join(reached, "first_id", "left")
+    groups = groups.filter("copies > 1 OR linked IS NOT NULL OR component IS NOT NULL")  # the others stand alone, as do vectors without a group
     links = F.coalesce(F.col("linked") + F.col("copies") - 1, F.col("copies") - 1, F.lit(0))
     component = F.coalesce("component", "first_id", "vec_id")
-    return base.join(groups, ["label", "embedding"], "left").select(
+    hashed = F.xxhash64("embedding").alias("hash")  # first in the key, so that sorting hardly ever compares whole vectors
+    return base.select("*", hashed).join(groups.select("*", hashed), ["hash", "label", "embedding"], "left").select(
         "vec_id", links.alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept")
     )

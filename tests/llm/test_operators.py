@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -286,6 +287,19 @@ def test_links_of_tiny_huge_and_unequal_vectors(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (1, 4), 5: (1, 4), 6: (0, 6), 7: (0, 7), 8: (0, 8)}
 
 
+def test_vector_groups_of_copies_and_repeated_ids(spark):
+    a, b, c = [1.0, 0.0], [0.0, 1.0], [-1.0, 0.1]
+    rows = [(1, a, "x"), (2, [1.0, -0.0], "x"), (3, a, "y"), (4, b, "x"), (4, a, "x"), (5, c, "x"), (5, c, "x"), (6, a, None), (7, None, "x"), (8, [0.0, 0.0], "x")]
+    found = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string"))
+    want = [(1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True), (4, 0, 4, True), (4, 2, 1, False), (5, 1, 5, True), (5, 1, 5, True), (6, 0, 6, True), (7, 0, 7, True), (8, 0, 8, True)]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
+
+
+def test_vectors_meet_their_groups_by_hash_first(spark, points, capsys):
+    vectors.near_duplicate_vectors(points[1]).explain()
+    assert re.search(r"Join \[hash#", capsys.readouterr().out)
+
+
 def test_vector_links_are_complete(points):
     x, df = points
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
