op10_vector_near_duplicates: vectors stay in place when cells get their number of tiles

Symptom: comparing vectors within cells shuffled every vector of every cell twice, about 210 MB for 51,000 vectors.
Evidence: Spark did not know how small the table of tiles per cell is, so it shuffled all vectors by cell to join it, and then again for the comparison.
Fix: the table of tiles is written first, so Spark plans the join with its true size and moves the vectors only if that table is large.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 358 -> 353 s, shuffle 0.60 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.18 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1945 -> 1128 s, shuffle 33.80 -> 9.98 GB, spill 0.00 -> 0.00 GB, read 6.42 -> 4.73 GB, longest task 42 -> 20 s, peak JVM execution memory of a task 1812 -> 139 MB; with hot keys, at 0.6 GB of input CPU 379 -> 330 s, shuffle 0.48 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.00 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.shared import Forest, components, written
+from tessera.operators.relational import of_known_size
 
 
 def sound(vector) -> F.Column:
@@ -226,7 +227,7 @@ def near_duplicate_vectors(
     tiles = guests.groupBy("label", "size", "cell").agg(
         F.ceil(F.sum(F.col("member").cast("int")) / tile_rows).cast("int").alias("member_tiles"), F.ceil(F.count("*") / tile_rows).cast("int").alias("guest_tiles")
     ).filter("member_tiles > 0")
-    cells = guests.join(tiles, ["label", "size", "cell"])
+    cells = guests.join(of_known_size(tiles, "tiles"), ["label", "size", "cell"])
 
     def deal(df: DataFrame, own: str, other: str) -> DataFrame:
         return df.withColumn(own, F.pmod(F.xxhash64("first_id"), F.col(own + "s")).cast("int")).withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other + "s") - 1)))
