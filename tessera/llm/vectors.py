op10_vector_near_duplicates: the sample for the cell centres is drawn once and without a sort

Symptom: fitting the cell centres took as long as comparing the vectors.
Evidence: k-means reads its rows several times, and each time all vectors were sorted by a hash to find the sample; on large tables every task would also send up to 100,000 vectors to a single one.
Fix: vectors whose hash lies below the wanted share form the sample, which is written once; all vectors take part if there are fewer than the sample asks for, as before. Links do not depend on the centres.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 358 -> 353 s, shuffle 0.60 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.18 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1945 -> 1128 s, shuffle 33.80 -> 9.98 GB, spill 0.00 -> 0.00 GB, read 6.42 -> 4.73 GB, longest task 42 -> 20 s, peak JVM execution memory of a task 1812 -> 139 MB; with hot keys, at 0.6 GB of input CPU 379 -> 330 s, shuffle 0.48 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.00 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.shared import Forest, components, written
+from tessera.operators.ordering import hash_fraction
 from tessera.operators.relational import of_known_size
 
 
@@ -167,9 +168,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256
     return near.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def cell_centres(vectors: DataFrame, cells: int, sample_rows: int, seed: int = 7) -> np.ndarray:
-    """Unit centres of spherical k-means, fitted on at most ``sample_rows`` vectors (unit length)."""
-    sample = vectors.orderBy(F.xxhash64("unit", F.lit(seed))).limit(sample_rows).select(array_to_vector("unit").alias("features"))
+def cell_centres(vectors: DataFrame, cells: int, share: float, seed: int = 7) -> np.ndarray:
+    """Unit centres of spherical k-means, fitted on about ``share`` of the vectors (unit length), or all if it is 1 or more.
+
+    The fit reads its rows several times, so they are chosen and written once."""
+    chosen = written(vectors.filter(hash_fraction(["unit"], seed) < share).select("unit"), "sample")
+    sample = chosen.select(array_to_vector("unit").alias("features"))
     model = KMeans(k=max(2, cells), distanceMeasure="cosine", seed=seed, maxIter=10).fit(sample)
     centres = np.array(model.clusterCenters())
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-300)
@@ -180,7 +184,7 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Link vectors of one label with a cosine of at least ``threshold`` and keep one of each group.
 
-    Equal vectors collapse first. Spherical k-means, fitted on at most ``sample_rows`` vectors, gives every
+    Equal vectors collapse first. Spherical k-means, fitted on about ``sample_rows`` vectors (all, if fewer), gives every
     vector its cell. A vector is also a guest in each cell where a partner could live: two vectors that are
     ``threshold`` apart can lie on different sides of the border between two centres only if both are near
     it. With ``reach`` 1 this bound is the proven one and no link is lost; a smaller value visits fewer cells
@@ -203,7 +207,7 @@ def near_duplicate_vectors(
         return base.select("vec_id", alone, F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     padded = F.concat("unit", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("unit")))
     rows = distinct.select("label", F.size("unit").alias("size"), "first_id", "copies", padded.alias("unit"))
-    centres = cell_centres(rows, min(max_cells, math.ceil(n / cell_rows)), sample_rows)
+    centres = cell_centres(rows, min(max_cells, math.ceil(n / cell_rows)), sample_rows / n)
     between = np.maximum(0, 2 - 2 * centres @ centres.T)
     slope = math.sqrt(1 - threshold**2) / threshold * reach
 

@@ -295,6 +295,19 @@ def test_vector_groups_of_copies_and_repeated_ids(spark):
     assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
 
 
+def test_cell_centres_read_their_vectors_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for b in batches:
+            seen.add(b.num_rows)
+            yield b
+
+    units = spark.range(400).select(F.array(F.cos("id"), F.sin("id")).alias("unit")).mapInArrow(count, "unit array<double>")
+    assert vectors.cell_centres(units, 3, share=1.0).shape == (3, 2)
+    assert seen.value == 400
+
+
 def test_vectors_meet_their_groups_by_hash_first(spark, points, capsys):
     vectors.near_duplicate_vectors(points[1]).explain()
     assert re.search(r"Join \[hash#", capsys.readouterr().out)
