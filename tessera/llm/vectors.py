op10_vector_near_duplicates: vectors near a border visit one of two cells, not both

Symptom: shuffling and comparing the guests of cells grew into the largest part of the query as the number of cells rose.
Evidence: two vectors on either side of a border met twice, in each other's cell, and each meeting counted for one of them.
Fix: of two cells, only one sends its vectors to the other, and a meeting counts for both vectors; which one sends alternates, so that no cell receives all guests.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 358 -> 353 s, shuffle 0.60 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.18 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1945 -> 1128 s, shuffle 33.80 -> 9.98 GB, spill 0.00 -> 0.00 GB, read 6.42 -> 4.73 GB, longest task 42 -> 20 s, peak JVM execution memory of a task 1812 -> 139 MB; with hot keys, at 0.6 GB of input CPU 379 -> 330 s, shuffle 0.48 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.00 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -187,9 +187,10 @@ def near_duplicate_vectors(
     Equal vectors collapse first. Spherical k-means, fitted on about ``sample_rows`` vectors (all, if fewer), gives every
     vector its cell. A vector is also a guest in each cell where a partner could live: two vectors that are
     ``threshold`` apart can lie on different sides of the border between two centres only if both are near
-    it. With ``reach`` 1 this bound is the proven one and no link is lost; a smaller value visits fewer cells
-    and may lose links between vectors that differ mostly across a border. In each cell, members and guests are compared in
-    blocks of matrix products in double precision. Cells beyond ``tile_rows`` are split over several tasks.
+    it. Of two cells, only one sends its guests to the other, so that a pair meets once. With ``reach`` 1 this
+    bound is the proven one and no link is lost; a smaller value visits fewer cells and may lose links between
+    vectors that differ mostly across a border. In each cell, members and guests are compared in blocks of
+    matrix products in double precision. Cells beyond ``tile_rows`` are split over several tasks.
 
     Returns one row per vector: ``vec_id, n_links`` (other vectors linked directly, copies included),
     ``component_id`` (smallest vec_id reachable) and ``kept``. Vectors without a label, null, zero, or with
@@ -219,7 +220,9 @@ def near_duplicate_vectors(
             home = near.argmax(axis=1)
             behind = near.max(axis=1, keepdims=True) - near  # along the line between the two centres
             across = np.sqrt(np.maximum(0, between[home] - behind**2))
-            row, cell = np.nonzero(behind <= slope * across + 1e-9)
+            here, there = home[:, None], np.arange(len(centres))
+            sends = (there == here) | ((there > here) == ((there + here) % 2 == 0))  # the smaller cell if their sum is even, else the larger
+            row, cell = np.nonzero((behind <= slope * across + 1e-9) & sends)
             own = home[row] == cell
             missing = np.setdiff1d(np.arange(len(b)), row[own])  # a centre met twice
             row, cell, own = np.concatenate([row, missing]), np.concatenate([cell, home[missing]]), np.concatenate([own, np.ones(len(missing), bool)])
@@ -240,18 +243,21 @@ def near_duplicate_vectors(
         if not (len(left) and len(right)):
             return pa.table({n: pa.array([], pa.int64()) for n in ("first_id", "linked", "root")})
         ids, copies, units = left.column("first_id").to_numpy(), left.column("copies").to_numpy(), matrix(left.column("unit"))
-        guest, points = right.column("first_id").to_numpy(), matrix(right.column("unit"))
+        guest, guest_copies, points = right.column("first_id").to_numpy(), right.column("copies").to_numpy(), matrix(right.column("unit"))
+        away = ~right.column("member").to_numpy()
         nodes, number = np.unique(np.concatenate([ids, guest]), return_inverse=True)
-        sets, linked = Forest(len(nodes)), np.zeros(len(guest), "i8")
+        sets, linked = Forest(len(nodes)), np.zeros(len(nodes), "i8")
         for i in range(0, len(guest), 512):
             a, b = np.nonzero(points[i : i + 512] @ units.T >= threshold)
             a += i
             other = guest[a] != ids[b]
             a, b = a[other], b[other]
-            np.add.at(linked, a, copies[b])
+            np.add.at(linked, number[len(ids) + a], copies[b])
             sets.link(number[len(ids) + a], number[b])
+            a, b = a[away[a]], b[away[a]]  # two members meet twice, once with each as the guest
+            np.add.at(linked, number[b], guest_copies[a])
         seen = np.flatnonzero(linked)
-        return pa.table({"first_id": guest[seen], "linked": linked[seen], "root": nodes[sets.root[number[len(ids) + seen]]]})
+        return pa.table({"first_id": nodes[seen], "linked": linked[seen], "root": nodes[sets.root[seen]]})
 
     keys = ["label", "size", "cell", "member_tile", "guest_tile"]
     found = written(

@@ -324,6 +324,13 @@ def test_vector_links_are_complete(points):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(200, 205))
 
 
+def test_links_across_cells_count_copies(points):
+    rows = points[1].filter("vec_id < 120")
+    links = lambda df: {r.vec_id: r.n_links for r in vectors.near_duplicate_vectors(df, cell_rows=20, tile_rows=10).collect()}
+    once, twice = links(rows), links(rows.unionAll(rows.withColumn("vec_id", F.col("vec_id") + 1000)))
+    assert twice == {i + more: 2 * n + 1 for i, n in once.items() for more in (0, 1000)}
+
+
 def test_empty_tables(spark, points):
     none = spark.createDataFrame([], SCHEMA)
     labels = none.select("doc_id", F.lit(1).alias("toxic"))
